@@ -70,7 +70,7 @@ def present(type_col: Column) -> Column:
 
 def real_date(text: Column) -> Column:
     """True for a real calendar date written as yyyy-MM-dd."""
-    return text.rlike(DATE_PATTERN) & F.try_to_date(text, F.lit(DATE_FORMAT)).isNotNull()
+    return text.rlike(DATE_PATTERN) & F.try_to_date(text, DATE_FORMAT).isNotNull()
 
 
 def int32(variant: Column, field: str) -> Column:
@@ -140,6 +140,6 @@ def alert_flights(variant: Column) -> Column:
         F.try_variant_get(x, "$.airline", "string").alias("airline"),
         F.try_variant_get(x, "$.src", "string").alias("src"),
         F.try_variant_get(x, "$.dest", "string").alias("dest"),
-        F.try_to_date(F.try_variant_get(x, "$.date", "string"), F.lit(DATE_FORMAT)).alias("date"),
+        F.try_to_date(F.try_variant_get(x, "$.date", "string"), DATE_FORMAT).alias("date"),
         F.try_variant_get(x, "$.price", "int").alias("price"),
     ))

@@ -82,7 +82,15 @@ def coalesced_updates(keyed: DataFrame) -> DataFrame:
     copies of known offers arrived.
     """
     ticks = keyed.groupBy(*GROUP).agg(F.collect_set("emit_ts").alias("ticks"))
-    catalog = flight_catalog(keyed, "emit_ts")
+    firsts = keyed.groupBy(*GROUP, "flight").agg(F.min("emit_ts").alias("first"))
+    return updates_from_firsts(ticks, firsts)
+
+
+def updates_from_firsts(ticks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Coalesced updates from ``ticks`` (route key, window, array of emit
+    ticks) and ``firsts`` (route key, window, flight, first emit tick)."""
+    catalog = firsts.groupBy(*GROUP).agg(
+        F.collect_list(F.struct("first", "flight")).alias("catalog"))
     return (ticks.join(catalog, GROUP)
             .select(*GROUP, F.explode("ticks").alias("emit_ts"), "catalog")
             .select(*GROUP, "emit_ts",
