@@ -207,12 +207,10 @@ def unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _ingest(spark, folder, dump, topic, output_dir, quarantine_dir):
-    classified = _classified(spark, folder, dump, topic)
+def _ingest(spark, folder, dump, topic, output_dir, quarantine_dir, staging_dir):
+    classified = validation.stage(spark, _classified(spark, folder, dump, topic), staging_dir)
     typed = (validation.valid_offers(classified) if topic == "flights"
              else validation.valid_requests(classified))
-    if quarantine_dir is None:
-        return typed
     validation.invalid_records(classified).write.mode("overwrite").parquet(quarantine_dir)
     typed.write.mode("overwrite").parquet(output_dir)
     return spark.read.parquet(output_dir)
@@ -225,20 +223,18 @@ def flights_ingest(spark: SparkSession, folder: str, output_dir: str | None = No
     Without explicit folders the typed table and the quarantine are written
     below a fresh work folder.
     """
-    if output_dir is None:
-        work = new_work_dir(spark, "flights_ingest")
-        output_dir, quarantine_dir = f"{work}/offers", f"{work}/quarantine"
-    return _ingest(spark, folder, "offer_messages", "flights", output_dir, quarantine_dir)
+    work = new_work_dir(spark, "flights_ingest")
+    return _ingest(spark, folder, "offer_messages", "flights", output_dir or f"{work}/offers",
+                   quarantine_dir or f"{work}/quarantine", f"{work}/staged")
 
 
 def requests_ingest(spark: SparkSession, folder: str, output_dir: str | None = None,
                     quarantine_dir: str | None = None) -> DataFrame:
     """Subscription topic to the typed subscription table; invalid records set aside."""
-    if output_dir is None:
-        work = new_work_dir(spark, "requests_ingest")
-        output_dir, quarantine_dir = f"{work}/subscriptions", f"{work}/quarantine"
-    return _ingest(spark, folder, "subscription_messages", "requests", output_dir,
-                   quarantine_dir)
+    work = new_work_dir(spark, "requests_ingest")
+    return _ingest(spark, folder, "subscription_messages", "requests",
+                   output_dir or f"{work}/subscriptions", quarantine_dir or f"{work}/quarantine",
+                   f"{work}/staged")
 
 
 def message_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,7 +322,9 @@ def price_alerts_from_messages(spark: SparkSession, folder: str, target: str | N
     subs_c = _classified(spark, folder, "subscription_messages", "requests")
     if not quarantine:
         offers_c, subs_c = validation.fail_on_invalid(offers_c), validation.fail_on_invalid(subs_c)
-    else:
+    offers_c = validation.stage(spark, offers_c, f"{work}/staged/offers")
+    subs_c = validation.stage(spark, subs_c, f"{work}/staged/requests")
+    if quarantine:
         bad = validation.invalid_records(offers_c).unionByName(validation.invalid_records(subs_c))
         bad.write.mode("overwrite").partitionBy("topic").parquet(f"{work}/quarantine")
     offers = validation.valid_offers(offers_c)
