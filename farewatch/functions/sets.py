@@ -28,17 +28,28 @@ def sorted_members(wrapped_array: str | Column, name: str = "m") -> Column:
     return F.sort_array(members(wrapped_array, name))
 
 
-def members_until(catalog: str | Column, bound: Column, first: str, value: str,
-                  strict: bool = False) -> Column:
-    """Members of a catalog of ``struct(first, value)`` whose ``first`` is not after ``bound``.
+def catalog_of(value: str | Column, first: str | Column) -> Column:
+    """Aggregate: the group's catalog, ``struct(value, first)`` sorted by value.
+
+    Sorting once per group lets every later filter of the catalog come out
+    sorted without sorting again per row.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    f = F.col(first) if isinstance(first, str) else first
+    return F.sort_array(F.collect_list(F.struct(v.alias("value"), f.alias("first"))))
+
+
+def members_until(catalog: str | Column, bound: Column, strict: bool = False) -> Column:
+    """Members of a catalog (see :func:`catalog_of`) first seen not after ``bound``.
 
     A catalog lists every distinct member of a group once, with the position
     at which it first appeared.  The cumulative set at any later position is
-    then a filter of the catalog, so no per-row running aggregate is needed.
+    then a filter of the catalog, so no per-row running aggregate is needed;
+    the result keeps the catalog's order, ascending with nulls first.
     """
     cat = F.col(catalog) if isinstance(catalog, str) else catalog
     if strict:
-        kept = F.filter(cat, lambda c: c[first] < bound)
+        kept = F.filter(cat, lambda c: c["first"] < bound)
     else:
-        kept = F.filter(cat, lambda c: c[first] <= bound)
-    return F.sort_array(F.transform(kept, lambda c: c[value]))
+        kept = F.filter(cat, lambda c: c["first"] <= bound)
+    return F.transform(kept, lambda c: c["value"])

@@ -31,7 +31,7 @@ def attach_users(rows: DataFrame, user_catalog: DataFrame, bound: Column,
     how = "left" if keep_empty else "inner"
     joined = rows.join(user_catalog, "route_key", how)
     users = members_until(F.coalesce("user_catalog", F.array().cast(
-        user_catalog.schema["user_catalog"].dataType)), bound, "first", "user", strict=True)
+        user_catalog.schema["user_catalog"].dataType)), bound, strict=True)
     out = joined.withColumn("users", users).drop("user_catalog")
     return out if keep_empty else out.where(F.size("users") > 0)
 

@@ -23,7 +23,7 @@ from farewatch.functions.keys import (
     tick_end,
     window_start,
 )
-from farewatch.functions.sets import members_until
+from farewatch.functions.sets import catalog_of, members_until
 
 GROUP = ["route_key", "window_start"]
 
@@ -47,14 +47,13 @@ def key_offers(offers: DataFrame, window_seconds: int = WINDOW_SECONDS,
 
 
 def flight_catalog(keyed: DataFrame, first: str = "emit_ts") -> DataFrame:
-    """One row per route key and window: ``catalog`` of ``struct(first, flight)``.
+    """One row per route key and window: ``catalog`` of ``(flight, first)``.
 
     ``first`` is the smallest value of the ordering column over the copies
     of that flight in the window.
     """
     firsts = keyed.groupBy(*GROUP, "flight").agg(F.min(first).alias("first"))
-    return firsts.groupBy(*GROUP).agg(
-        F.collect_list(F.struct("first", "flight")).alias("catalog"))
+    return firsts.groupBy(*GROUP).agg(catalog_of("flight", "first").alias("catalog"))
 
 
 def flights_by_window(offers: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -89,12 +88,11 @@ def coalesced_updates(keyed: DataFrame) -> DataFrame:
 def updates_from_firsts(ticks: DataFrame, firsts: DataFrame) -> DataFrame:
     """Coalesced updates from ``ticks`` (route key, window, array of emit
     ticks) and ``firsts`` (route key, window, flight, first emit tick)."""
-    catalog = firsts.groupBy(*GROUP).agg(
-        F.collect_list(F.struct("first", "flight")).alias("catalog"))
+    catalog = firsts.groupBy(*GROUP).agg(catalog_of("flight", "first").alias("catalog"))
     return (ticks.join(catalog, GROUP)
             .select(*GROUP, F.explode("ticks").alias("emit_ts"), "catalog")
             .select(*GROUP, "emit_ts",
-                    members_until("catalog", F.col("emit_ts"), "first", "flight")
+                    members_until("catalog", F.col("emit_ts"))
                     .alias("flights")))
 
 
@@ -111,7 +109,7 @@ def per_offer_updates(keyed: DataFrame) -> DataFrame:
     catalog = flight_catalog(distinct_offers, "position")
     return (distinct_offers.join(catalog, GROUP)
             .select("offer_id", *GROUP, "position",
-                    members_until("catalog", F.col("position"), "first", "flight")
+                    members_until("catalog", F.col("position"))
                     .alias("flights")))
 
 

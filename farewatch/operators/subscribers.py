@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.keys import floor_time, route_key
-from farewatch.functions.sets import members_until, sorted_members, wrap
+from farewatch.functions.sets import catalog_of, members_until, sorted_members, wrap
 
 
 def requests_by_route(subscriptions: DataFrame) -> DataFrame:
@@ -32,10 +32,9 @@ def subscriber_pairs(subscriptions: DataFrame) -> DataFrame:
 
 
 def subscriber_catalog(pairs: DataFrame) -> DataFrame:
-    """One row per route key: ``catalog`` of ``struct(first, user)``."""
-    return pairs.groupBy("route_key").agg(F.collect_list(
-        F.struct(F.col("first_arrival").alias("first"), F.col("user").alias("user")))
-        .alias("user_catalog"))
+    """One row per route key: ``user_catalog`` of ``(user, first arrival)``."""
+    return pairs.groupBy("route_key").agg(
+        catalog_of("user", "first_arrival").alias("user_catalog"))
 
 
 def subscribers_by_route(subscriptions: DataFrame) -> DataFrame:
@@ -61,11 +60,10 @@ def subscriber_updates(subscriptions: DataFrame) -> DataFrame:
         "subscription_id", route_key().alias("route_key"), "user",
         F.struct("arrival_ts", "subscription_id").alias("position"))
     firsts = rows.groupBy("route_key", "user").agg(F.min("position").alias("first"))
-    catalog = firsts.groupBy("route_key").agg(
-        F.collect_list(F.struct("first", "user")).alias("user_catalog"))
+    catalog = firsts.groupBy("route_key").agg(catalog_of("user", "first").alias("user_catalog"))
     return rows.join(catalog, "route_key").select(
         "subscription_id", "route_key",
-        members_until("user_catalog", F.col("position"), "first", "user").alias("users"))
+        members_until("user_catalog", F.col("position")).alias("users"))
 
 
 def approx_subscribers_by_route(subscriptions: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -4,6 +4,15 @@ The tables are registered as views under their own names.  Tests compare the
 Spark jobs with these statements on small folders.
 """
 
+def sorted_flights(list_expr: str) -> str:
+    """DuckDB expression sorting a list of flight structs ascending with nulls
+    first, also for null fields inside a flight."""
+    key = ", ".join(f"'{n}0': f.{n} IS NOT NULL, '{n}': f.{n}"
+                    for n in ["airline", "src", "dest", "date", "price"])
+    return (f"list_transform(list_sort(list_transform({list_expr}, "
+            f"lambda f: {{'k': {{{key}}}, 'f': f}})), lambda x: x.f)")
+
+
 # Route key, window start (60 s) and commit tick end (10 s) of every offer.
 _KEYED_OFFERS = """
   SELECT src || '::' || dest || '::' || strftime(date, '%Y-%m-%d') AS route_key,
@@ -15,11 +24,13 @@ _KEYED_OFFERS = """
 
 # Alerts of the replay: one row per route key, window and tick with an
 # offer, when the key had a subscriber before the tick ended.
+_SORTED_WINDOW_FLIGHTS = sorted_flights("list(DISTINCT o.flight)")
+
 PRICE_ALERTS = f"""
 WITH o AS ({_KEYED_OFFERS}),
 u AS (SELECT DISTINCT route_key, window_start, emit_ts FROM o),
 f AS (SELECT u.route_key, u.window_start, u.emit_ts,
-             list_sort(list(DISTINCT o.flight)) AS flights
+             {_SORTED_WINDOW_FLIGHTS} AS flights
       FROM u JOIN o ON o.route_key = u.route_key AND o.window_start = u.window_start
                    AND o.emit_ts <= u.emit_ts
       GROUP BY ALL),
@@ -39,7 +50,7 @@ WITH o AS ({_KEYED_OFFERS}), c AS (SELECT DISTINCT offer_id,
   src || '::' || dest || '::' || strftime(date, '%Y-%m-%d') AS route_key,
   to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start FROM offers)
 SELECT o.route_key, o.window_start, o.window_start + INTERVAL 60 SECOND AS window_end,
-       list_sort(list(DISTINCT o.flight)) AS flights,
+       {_SORTED_WINDOW_FLIGHTS} AS flights,
        (SELECT count(*) FROM c WHERE c.route_key = o.route_key
           AND c.window_start = o.window_start) AS offer_count
 FROM o GROUP BY o.route_key, o.window_start

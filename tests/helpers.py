@@ -51,15 +51,17 @@ def sort_key(value):
     return _null_first(value)
 
 
-def rows_of_spark(df, columns=None):
+def rows_of_spark(df, columns=None, sort_lists: bool = False):
+    """Rows as a multiset; arrays keep their order unless ``sort_lists``."""
     columns = columns or df.columns
-    return Counter(tuple(norm(r[c]) for c in columns) for r in df.select(*columns).collect())
+    return Counter(tuple(norm(r[c], sort_lists) for c in columns)
+                   for r in df.select(*columns).collect())
 
 
-def rows_of_duck(con, sql, columns):
+def rows_of_duck(con, sql, columns, sort_lists: bool = False):
     rel = con.sql(sql)
     idx = [rel.columns.index(c) for c in columns]
-    return Counter(tuple(norm(row[i]) for i in idx) for row in rel.fetchall())
+    return Counter(tuple(norm(row[i], sort_lists) for i in idx) for row in rel.fetchall())
 
 
 def assert_same(left: Counter, right: Counter, label: str = ""):
