@@ -24,6 +24,7 @@ from farewatch.functions.keys import (
     window_start,
 )
 from farewatch.functions.sets import catalog_of, members_until
+from farewatch.operators.skew import lookup_join
 
 GROUP = ["route_key", "window_start"]
 
@@ -107,7 +108,7 @@ def per_offer_updates(keyed: DataFrame) -> DataFrame:
         "offer_id", *GROUP, "flight",
         F.struct("arrival_ts", "offer_id").alias("position"))
     catalog = flight_catalog(distinct_offers, "position")
-    return (distinct_offers.join(catalog, GROUP)
+    return (lookup_join(distinct_offers, catalog, GROUP, ["offer_id"])
             .select("offer_id", *GROUP, "position",
                     members_until("catalog", F.col("position"))
                     .alias("flights")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farewatch.functions.keys import floor_time, route_key
 from farewatch.functions.sets import catalog_of, members_until, sorted_members, wrap
+from farewatch.operators.skew import lookup_join
 
 
 def requests_by_route(subscriptions: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def subscriber_updates(subscriptions: DataFrame) -> DataFrame:
         F.struct("arrival_ts", "subscription_id").alias("position"))
     firsts = rows.groupBy("route_key", "user").agg(F.min("position").alias("first"))
     catalog = firsts.groupBy("route_key").agg(catalog_of("user", "first").alias("user_catalog"))
-    return rows.join(catalog, "route_key").select(
+    return lookup_join(rows, catalog, ["route_key"], ["subscription_id"]).select(
         "subscription_id", "route_key",
         members_until("user_catalog", F.col("position")).alias("users"))
 

@@ -96,3 +96,232 @@ SELECT h.hour_start, h.subscriptions, coalesce(n.new_pairs, 0) AS new_pairs,
        sum(coalesce(n.new_pairs, 0)) OVER (ORDER BY h.hour_start) AS total_pairs
 FROM h LEFT JOIN n USING (hour_start)
 """
+
+
+_RK = "src || '::' || dest || '::' || strftime(date, '%Y-%m-%d')"
+_FLIGHT = "{'airline': airline, 'src': src, 'dest': dest, 'date': date, 'price': price}"
+_HOUR = "to_timestamp((epoch_us({c}) // 3600000000) * 3600)"
+
+# Coalesced window updates: one row per route key, window and commit tick
+# with an offer; flights are the window's offers that arrived before the tick ended.
+_UPDATES = f"""
+o AS ({_KEYED_OFFERS}),
+u AS (SELECT DISTINCT route_key, window_start, emit_ts FROM o),
+f AS (SELECT u.route_key, u.window_start, u.emit_ts, {_SORTED_WINDOW_FLIGHTS} AS flights
+      FROM u JOIN o ON o.route_key = u.route_key AND o.window_start = u.window_start
+                   AND o.emit_ts <= u.emit_ts
+      GROUP BY ALL)
+"""
+
+_PAIRS = f"""
+s AS (SELECT {_RK} AS route_key, user AS u, min(arrival_ts) AS first_arrival
+      FROM subscriptions GROUP BY ALL)
+"""
+
+FLIGHT_UPDATES_COALESCED = f"WITH {_UPDATES} SELECT * FROM f"
+
+WINDOW_KEY_DROP = f"WITH {_UPDATES} SELECT route_key AS key, window_start, emit_ts, flights FROM f"
+
+DROPPED_UPDATES = f"""
+WITH {_UPDATES}, {_PAIRS}
+SELECT route_key, window_start, emit_ts, len(flights) AS flight_count FROM f
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.route_key = f.route_key
+                  AND s.first_arrival < f.emit_ts)
+"""
+
+ROUTE_KEY = f"""
+SELECT DISTINCT 'offer' AS kind, offer_id AS id, {_RK} AS route_key FROM offers
+UNION ALL
+SELECT DISTINCT 'subscription', subscription_id, {_RK} FROM subscriptions
+"""
+
+REQUESTS_BY_ROUTE = f"""
+SELECT DISTINCT subscription_id, {_RK} AS route_key, user, arrival_ts FROM subscriptions
+"""
+
+FLIGHTS_BY_ROUTE = f"""
+SELECT DISTINCT offer_id, {_RK} AS route_key, airline, price, ts, arrival_ts FROM offers
+"""
+
+ALERT_ASSEMBLE = f"""
+WITH o AS ({_KEYED_OFFERS}),
+w AS (SELECT route_key, window_start, {_SORTED_WINDOW_FLIGHTS} AS flights FROM o GROUP BY ALL),
+p AS (SELECT DISTINCT {_RK} AS route_key, user AS u FROM subscriptions),
+r AS (SELECT route_key, list_sort(list(u), 'ASC', 'NULLS FIRST') AS users FROM p GROUP BY ALL)
+SELECT w.route_key, w.window_start, r.users, w.flights FROM w JOIN r USING (route_key)
+"""
+
+SUBSCRIBERS_AS_OF = f"""
+WITH p AS (SELECT DISTINCT {_RK} AS route_key, user AS u FROM subscriptions
+           WHERE arrival_ts < TIMESTAMPTZ '2025-06-02 12:00:00+00')
+SELECT route_key, list_sort(list(u), 'ASC', 'NULLS FIRST') AS users, count(*) AS user_count
+FROM p GROUP BY route_key
+"""
+
+SUBSCRIBERS_LIVE = f"WITH {_PAIRS} SELECT route_key, u AS user, first_arrival FROM s"
+
+SUBSCRIBERS_MERGE = f"""
+WITH d AS (SELECT DISTINCT subscription_id, {_RK} AS route_key, user AS u, arrival_ts
+           FROM subscriptions)
+SELECT route_key, u AS user, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival,
+       count(*) AS requests
+FROM d GROUP BY ALL
+"""
+
+# Status of every distinct offer against the one-day retention.
+_STATUS = f"""
+d AS (SELECT DISTINCT * FROM offers),
+k AS (SELECT *, {_RK} AS route_key,
+             to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start,
+             (epoch_us(arrival_ts) // 10000000) * 10000000 AS tick FROM d),
+t AS (SELECT tick, max(epoch_us(ts)) AS m FROM k GROUP BY tick),
+c AS (SELECT tick, max(m) OVER (ORDER BY tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS st FROM t),
+st AS (SELECT k.*, CASE WHEN st IS NULL THEN 'on_time'
+            WHEN epoch_us(window_start) + 60000000 <= st - 86400000000 THEN 'expired'
+            WHEN epoch_us(window_start) + 60000000 <= st THEN 'late'
+            ELSE 'on_time' END AS status
+       FROM k JOIN c USING (tick))
+"""
+
+LATE_FLIGHTS = f"WITH {_STATUS} SELECT offer_id, route_key, window_start, status FROM st"
+
+LATE_OFFER_REPORT = f"""
+WITH {_STATUS}
+SELECT {_HOUR.format(c="arrival_ts")} AS hour_start, status, count(*) AS offers
+FROM st GROUP BY ALL
+"""
+
+FLIGHT_WINDOWS_LIVE = f"""
+WITH {_STATUS},
+o AS (SELECT route_key, window_start, {_FLIGHT} AS flight FROM st WHERE status <> 'expired')
+SELECT route_key, window_start, {_SORTED_WINDOW_FLIGHTS} AS flights FROM o GROUP BY ALL
+"""
+
+PRICE_ALERTS_RETAINED = PRICE_ALERTS.replace(
+    "WITH o AS (", f"WITH {_STATUS}, kept AS (SELECT * EXCLUDE (route_key, window_start, tick, "
+    f"status) FROM st WHERE status <> 'expired'), o AS (", 1).replace(
+    "FROM offers\n", "FROM kept\n", 1)
+
+_ALERTS = f"alerts AS ({PRICE_ALERTS})"
+
+USER_NOTIFICATIONS = f"""
+WITH {_ALERTS}
+SELECT unnest(users) AS user, route_key, window_start, emit_ts, len(flights) AS flight_count
+FROM alerts
+"""
+
+NOTIFICATIONS_PER_USER = f"""
+WITH {_ALERTS}, n AS (SELECT unnest(users) AS u, route_key, emit_ts FROM alerts)
+SELECT u AS user, count(*) AS alerts, count(DISTINCT route_key) AS routes,
+       min(emit_ts) AS first_emit, max(emit_ts) AS last_emit
+FROM n GROUP BY u
+"""
+
+ALERT_VOLUME_BY_ROUTE = f"""
+WITH {_ALERTS}
+SELECT route_key, count(*) AS alerts, count(DISTINCT window_start) AS windows,
+       sum(len(users)) AS notifications, max(len(users)) AS max_users,
+       max(len(flights)) AS max_flights
+FROM alerts GROUP BY route_key
+"""
+
+TOP_ROUTES_BY_NOTIFICATIONS = f"""
+WITH {_ALERTS},
+r AS (SELECT route_key, sum(len(users)) AS notifications, count(*) AS alerts
+      FROM alerts GROUP BY route_key)
+SELECT CAST(row_number() OVER (ORDER BY notifications DESC, route_key ASC) AS INTEGER) AS rank,
+       route_key, notifications, alerts
+FROM r ORDER BY notifications DESC, route_key ASC LIMIT 20
+"""
+
+ALERTS_UPSERT = f"""
+WITH {_ALERTS}
+SELECT route_key, window_start, max(emit_ts) AS emit_ts,
+       arg_max(users, emit_ts) AS users, arg_max(flights, emit_ts) AS flights
+FROM alerts GROUP BY route_key, window_start
+"""
+
+ROUTE_DEMAND = f"""
+WITH o AS (SELECT {_RK} AS route_key, count(DISTINCT offer_id) AS offers,
+                  count(DISTINCT epoch_us(ts) // 60000000) AS windows
+           FROM offers GROUP BY 1),
+p AS (SELECT DISTINCT {_RK} AS route_key, user AS u FROM subscriptions),
+s AS (SELECT route_key, count(*) AS subscribers FROM p GROUP BY 1)
+SELECT coalesce(o.route_key, s.route_key) AS route_key, coalesce(offers, 0) AS offers,
+       coalesce(windows, 0) AS windows, coalesce(subscribers, 0) AS subscribers,
+       coalesce(offers, 0) > 0 AND coalesce(subscribers, 0) > 0 AS matched
+FROM o FULL JOIN s ON o.route_key = s.route_key
+"""
+
+SUBSCRIBER_UPDATES = f"""
+WITH d AS (SELECT DISTINCT subscription_id, {_RK} AS route_key, user AS u, arrival_ts
+           FROM subscriptions)
+SELECT a.subscription_id, a.route_key,
+       list_sort(list(DISTINCT b.u), 'ASC', 'NULLS FIRST') AS users
+FROM d a JOIN d b ON a.route_key = b.route_key
+  AND (b.arrival_ts < a.arrival_ts OR (b.arrival_ts = a.arrival_ts
+                                       AND b.subscription_id <= a.subscription_id))
+GROUP BY a.subscription_id, a.route_key
+"""
+
+_PER_OFFER = f"""
+d AS (SELECT DISTINCT offer_id, {_RK} AS route_key,
+             to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start,
+             arrival_ts, {_FLIGHT} AS flight FROM offers),
+po AS (SELECT a.offer_id, a.route_key, a.window_start, a.arrival_ts,
+              {sorted_flights("list(DISTINCT b.flight)")} AS flights
+       FROM d a JOIN d b ON a.route_key = b.route_key AND a.window_start = b.window_start
+         AND (b.arrival_ts < a.arrival_ts OR (b.arrival_ts = a.arrival_ts
+                                              AND b.offer_id <= a.offer_id))
+       GROUP BY ALL)
+"""
+
+FLIGHT_UPDATES = f"WITH {_PER_OFFER} SELECT offer_id, route_key, window_start, flights FROM po"
+
+FLIGHTS_JOIN_SUBSCRIBERS = f"""
+WITH {_PER_OFFER}, {_PAIRS}
+SELECT po.offer_id, po.route_key, po.window_start,
+       list_sort(list(s.u), 'ASC', 'NULLS FIRST') AS users, any_value(po.flights) AS flights
+FROM po JOIN s ON s.route_key = po.route_key AND s.first_arrival < po.arrival_ts
+GROUP BY po.offer_id, po.route_key, po.window_start
+"""
+
+UPDATES_OBSERVE = f"""
+WITH {_UPDATES}, {_ALERTS},
+r AS (SELECT to_timestamp((epoch_us(arrival_ts) // 10000000) * 10 + 10) AS emit_ts,
+             count(*) AS request_records FROM subscriptions GROUP BY 1),
+fl AS (SELECT to_timestamp((epoch_us(arrival_ts) // 10000000) * 10 + 10) AS emit_ts,
+              count(*) AS flight_records FROM offers GROUP BY 1),
+up AS (SELECT emit_ts, count(*) AS updates FROM f GROUP BY 1),
+al AS (SELECT emit_ts, count(*) AS alerts FROM alerts GROUP BY 1),
+ticks AS (SELECT emit_ts FROM r UNION SELECT emit_ts FROM fl)
+SELECT ticks.emit_ts, coalesce(request_records, 0) AS request_records,
+       coalesce(flight_records, 0) AS flight_records, coalesce(updates, 0) AS updates,
+       coalesce(alerts, 0) AS alerts
+FROM ticks LEFT JOIN r USING (emit_ts) LEFT JOIN fl USING (emit_ts)
+     LEFT JOIN up USING (emit_ts) LEFT JOIN al USING (emit_ts)
+"""
+
+MESSAGE_LAG = """
+WITH m AS (SELECT DISTINCT 'flights' AS topic, topic_partition, msg_offset, msg_ts, received_ts
+           FROM offer_messages
+           UNION SELECT DISTINCT 'requests', topic_partition, msg_offset, msg_ts, received_ts
+           FROM subscription_messages
+           UNION SELECT DISTINCT 'alerts', topic_partition, msg_offset, msg_ts, received_ts
+           FROM alert_messages),
+l AS (SELECT topic, to_timestamp((epoch_us(received_ts) // 3600000000) * 3600) AS hour_start,
+             (epoch_us(received_ts) - epoch_us(msg_ts)) / 1e6 AS lag FROM m)
+SELECT topic, hour_start, count(*) AS records, count(*) FILTER (WHERE lag > 90) AS late_90s,
+       count(*) FILTER (WHERE lag >= 86400) AS late_1d, count(*) FILTER (WHERE lag < 0) AS ahead,
+       max(lag) AS max_lag_s
+FROM l GROUP BY ALL
+"""
+
+INGEST_FROM_OFFSET = """
+WITH m AS (SELECT DISTINCT * FROM offer_messages),
+s AS (SELECT topic_partition, min(msg_offset) AS start_offset FROM m
+      WHERE received_ts >= TIMESTAMPTZ '2025-06-02 12:00:00+00' GROUP BY 1)
+SELECT m.topic_partition, m.msg_offset, msg_key, value, msg_ts, received_ts
+FROM m JOIN s ON m.topic_partition = s.topic_partition AND m.msg_offset >= s.start_offset
+"""
