@@ -325,3 +325,84 @@ s AS (SELECT topic_partition, min(msg_offset) AS start_offset FROM m
 SELECT m.topic_partition, m.msg_offset, msg_key, value, msg_ts, received_ts
 FROM m JOIN s ON m.topic_partition = s.topic_partition AND m.msg_offset >= s.start_offset
 """
+
+
+# Every distinct record of both input topics with its decoded fields and its
+# reason (null when valid).  DuckDB's JSON reader also accepts trailing commas,
+# NaN and repeated keys, which the job rejects; on inputs without those, both
+# classify every record alike.
+_CLASSIFIED = """
+m AS (SELECT DISTINCT 'flights' AS topic, * FROM offer_messages
+      UNION SELECT DISTINCT 'requests', * FROM subscription_messages),
+p AS (SELECT *, coalesce(try(json_type(value)) = 'OBJECT', false) AS obj FROM m),
+t AS (SELECT *,
+   try(json_type(value, '$.src')) AS src_t, try(json_type(value, '$.dest')) AS dest_t,
+   try(json_type(value, '$.date')) AS date_t, try(json_type(value, '$.airline')) AS airline_t,
+   try(json_type(value, '$.price')) AS price_t, try(json_type(value, '$.user')) AS user_t,
+   try(json_extract_string(value, '$.src')) AS src_s,
+   try(json_extract_string(value, '$.dest')) AS dest_s,
+   try(json_extract_string(value, '$.date')) AS date_s,
+   try(json_extract_string(value, '$.airline')) AS airline_s,
+   try(json_extract_string(value, '$.price')) AS price_s,
+   try(json_extract_string(value, '$.user')) AS user_s
+   FROM p),
+r AS (SELECT *, CASE
+  WHEN value IS NULL THEN 'null_value'
+  WHEN NOT obj THEN 'malformed'
+  WHEN topic = 'flights' AND coalesce(airline_t, 'NULL') NOT IN ('NULL', 'VARCHAR') THEN 'malformed'
+  WHEN topic = 'requests' AND coalesce(user_t, 'NULL') NOT IN ('NULL', 'VARCHAR') THEN 'malformed'
+  WHEN topic = 'flights' AND coalesce(price_t, 'NULL') NOT IN ('NULL', 'UBIGINT', 'BIGINT')
+    THEN 'malformed'
+  WHEN topic = 'flights' AND price_t IN ('UBIGINT', 'BIGINT')
+    AND TRY_CAST(price_s AS HUGEINT) NOT BETWEEN -2147483648 AND 2147483647 THEN 'malformed'
+  WHEN coalesce(date_t, 'NULL') NOT IN ('NULL', 'VARCHAR') THEN 'malformed'
+  WHEN date_t = 'VARCHAR' AND (NOT regexp_full_match(date_s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                               OR try_strptime(date_s, '%Y-%m-%d') IS NULL) THEN 'malformed'
+  WHEN coalesce(src_t, 'NULL') <> 'NULL'
+    AND (src_t <> 'VARCHAR' OR src_s NOT IN (SELECT city_code FROM cities)) THEN 'unknown_enum'
+  WHEN coalesce(dest_t, 'NULL') <> 'NULL'
+    AND (dest_t <> 'VARCHAR' OR dest_s NOT IN (SELECT city_code FROM cities)) THEN 'unknown_enum'
+  WHEN topic = 'flights' AND airline_t = 'VARCHAR'
+    AND airline_s NOT IN (SELECT airline_code FROM airlines) THEN 'unknown_enum'
+  WHEN coalesce(src_t, 'NULL') = 'NULL' OR coalesce(dest_t, 'NULL') = 'NULL'
+    OR coalesce(date_t, 'NULL') = 'NULL' THEN 'missing_key_field'
+  END AS reason FROM t)
+"""
+
+RECORDS_VALIDATE = f"""
+WITH {_CLASSIFIED}
+SELECT topic, topic_partition, msg_offset, msg_key, value, reason FROM r WHERE reason IS NOT NULL
+"""
+
+QUARANTINE_SUMMARY = f"""
+WITH {_CLASSIFIED}
+SELECT topic, reason, {_HOUR.format(c="received_ts")} AS hour_start, count(*) AS records
+FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+FLIGHTS_INGEST = f"""
+WITH {_CLASSIFIED}
+SELECT topic_partition, msg_offset, airline_s AS airline, src_s AS src, dest_s AS dest,
+       CAST(date_s AS DATE) AS date, CAST(price_s AS INTEGER) AS price, msg_ts AS ts,
+       received_ts AS arrival_ts
+FROM r WHERE topic = 'flights' AND reason IS NULL
+"""
+
+REQUESTS_INGEST = f"""
+WITH {_CLASSIFIED}
+SELECT topic_partition, msg_offset, user_s AS user, src_s AS src, dest_s AS dest,
+       CAST(date_s AS DATE) AS date, msg_ts AS ts, received_ts AS arrival_ts
+FROM r WHERE topic = 'requests' AND reason IS NULL
+"""
+
+UNKNOWN_CODES = f"""
+WITH {_CLASSIFIED},
+c AS (SELECT topic, 'src' AS field, src_s AS code FROM r WHERE obj AND src_t = 'VARCHAR'
+      UNION ALL SELECT topic, 'dest', dest_s FROM r WHERE obj AND dest_t = 'VARCHAR'
+      UNION ALL SELECT topic, 'airline', airline_s FROM r
+      WHERE obj AND topic = 'flights' AND airline_t = 'VARCHAR')
+SELECT topic, field, code, count(*) AS records FROM c
+WHERE (field = 'airline' AND code NOT IN (SELECT airline_code FROM airlines))
+   OR (field <> 'airline' AND code NOT IN (SELECT city_code FROM cities))
+GROUP BY ALL
+"""
