@@ -406,3 +406,100 @@ WHERE (field = 'airline' AND code NOT IN (SELECT airline_code FROM airlines))
    OR (field <> 'airline' AND code NOT IN (SELECT city_code FROM cities))
 GROUP BY ALL
 """
+
+
+# Valid archived alerts, each position once, users and flights made distinct
+# and sorted with nulls first.
+_FLIGHT_ELEMENT_OK = """(json_type(f) = 'OBJECT'
+  AND coalesce(json_type(f, '$.airline'), 'NULL') IN ('NULL', 'VARCHAR')
+  AND coalesce(json_type(f, '$.src'), 'NULL') IN ('NULL', 'VARCHAR')
+  AND coalesce(json_type(f, '$.dest'), 'NULL') IN ('NULL', 'VARCHAR')
+  AND (coalesce(json_type(f, '$.date'), 'NULL') = 'NULL' OR (json_type(f, '$.date') = 'VARCHAR'
+       AND regexp_full_match(json_extract_string(f, '$.date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       AND try_strptime(json_extract_string(f, '$.date'), '%Y-%m-%d') IS NOT NULL))
+  AND (coalesce(json_type(f, '$.price'), 'NULL') = 'NULL'
+       OR (json_type(f, '$.price') IN ('UBIGINT', 'BIGINT') AND TRY_CAST(json_extract_string(
+           f, '$.price') AS HUGEINT) BETWEEN -2147483648 AND 2147483647)))"""
+
+_ARCHIVE = f"""
+m AS (SELECT DISTINCT * FROM alert_messages),
+p AS (SELECT *, coalesce(try(json_type(value)) = 'OBJECT', false) AS obj FROM m),
+j AS (SELECT *, try(json_extract(value, '$.users[*]')) AS us,
+             try(json_extract(value, '$.flights[*]')) AS fs
+      FROM p WHERE obj AND try(json_type(value, '$.users')) = 'ARRAY'
+                   AND try(json_type(value, '$.flights')) = 'ARRAY'),
+v AS (SELECT * FROM j
+      WHERE coalesce(list_bool_and(list_transform(us, lambda x: json_type(x) IN ('VARCHAR', 'NULL'))),
+                     true)
+        AND coalesce(list_bool_and(list_transform(fs, lambda f: {_FLIGHT_ELEMENT_OK})), true)),
+d AS (SELECT topic_partition, msg_offset, msg_key AS route_key, msg_ts AS emit_ts,
+             list_transform(us, lambda x: json_extract_string(x, '$')) AS ul,
+             list_transform(fs, lambda f: {{'airline': json_extract_string(f, '$.airline'),
+                'src': json_extract_string(f, '$.src'), 'dest': json_extract_string(f, '$.dest'),
+                'date': CAST(json_extract_string(f, '$.date') AS DATE),
+                'price': CAST(json_extract_string(f, '$.price') AS INTEGER)}}) AS fl
+      FROM v),
+archive AS (SELECT topic_partition, msg_offset, route_key, emit_ts,
+      CASE WHEN len(list_filter(ul, lambda x: x IS NULL)) > 0
+           THEN list_prepend(NULL, list_sort(list_distinct(ul)))
+           ELSE list_sort(list_distinct(ul)) END AS users,
+      {sorted_flights("list_distinct(fl)")} AS flights
+      FROM d)
+"""
+
+ALERTS_INGEST = f"WITH {_ARCHIVE} SELECT * FROM archive"
+
+ALERT_HISTORY_BY_USER = f"""
+WITH {_ARCHIVE}, n AS (SELECT unnest(users) AS u, route_key, emit_ts FROM archive)
+SELECT u AS user, count(*) AS alerts, count(DISTINCT route_key) AS routes,
+       min(emit_ts) AS first_emit, max(emit_ts) AS last_emit
+FROM n GROUP BY u
+"""
+
+ALERT_ARCHIVE_SUMMARY = f"""
+WITH {_ARCHIVE},
+a AS (SELECT route_key, count(*) AS alerts, max(len(users)) AS max_users,
+             min(emit_ts) AS first_emit, max(emit_ts) AS last_emit FROM archive GROUP BY 1),
+f AS (SELECT route_key, count(DISTINCT fl) AS distinct_flights
+      FROM (SELECT route_key, unnest(flights) AS fl FROM archive) GROUP BY 1)
+SELECT a.route_key, alerts, max_users, coalesce(distinct_flights, 0) AS distinct_flights,
+       first_emit, last_emit
+FROM a LEFT JOIN f USING (route_key)
+"""
+
+FLIGHTS_PUBLISH = """
+SELECT DISTINCT offer_id, airline AS msg_key,
+       to_json({'airline': airline, 'src': src, 'dest': dest, 'date': date, 'price': price})::VARCHAR
+       AS value
+FROM offers
+"""
+
+REQUESTS_PUBLISH = """
+SELECT DISTINCT subscription_id, user AS msg_key,
+       to_json({'user': user, 'src': src, 'dest': dest, 'date': date})::VARCHAR AS value
+FROM subscriptions
+"""
+
+ALERTS_PUBLISH = f"""
+WITH {_ALERTS}
+SELECT route_key AS msg_key, window_start, emit_ts,
+       to_json({{'users': users, 'flights': flights}})::VARCHAR AS value
+FROM alerts
+"""
+
+
+# The whole job from dumps: valid messages become offers and subscriptions,
+# whose alerts are published keyed by route key.
+PRICE_ALERTS_FROM_MESSAGES = f"""
+WITH {_CLASSIFIED},
+offers AS (SELECT airline_s AS airline, src_s AS src, dest_s AS dest, CAST(date_s AS DATE) AS date,
+                  CAST(price_s AS INTEGER) AS price, msg_ts AS ts, received_ts AS arrival_ts
+           FROM r WHERE topic = 'flights' AND reason IS NULL),
+subscriptions AS (SELECT user_s AS user, src_s AS src, dest_s AS dest,
+                         CAST(date_s AS DATE) AS date, msg_ts AS ts, received_ts AS arrival_ts
+                  FROM r WHERE topic = 'requests' AND reason IS NULL),
+{_ALERTS}
+SELECT route_key AS msg_key, window_start, emit_ts,
+       to_json({{'users': users, 'flights': flights}})::VARCHAR AS value
+FROM alerts
+"""
