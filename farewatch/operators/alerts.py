@@ -17,24 +17,25 @@ from farewatch.config import TICK_SECONDS, WINDOW_SECONDS
 from farewatch.functions.sets import members_until
 from farewatch.operators import offers as offer_ops
 from farewatch.operators import subscribers as sub_ops
-from farewatch.operators.skew import DEFAULT_ROWS_PER_SPLIT, lookup_join
+from farewatch.operators.skew import DEFAULT_ENTRIES_PER_SPLIT, lookup_join
 
 ALERT_COLUMNS = ["route_key", "window_start", "emit_ts", "users", "flights"]
 
 
 def attach_users(rows: DataFrame, user_catalog: DataFrame, bound: Column,
                  keep_empty: bool = False, spread_by: list[str] | None = None,
-                 rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
+                 entries_per_split: int = DEFAULT_ENTRIES_PER_SPLIT) -> DataFrame:
     """Add ``users``: the route key's users whose first arrival is before ``bound``.
 
     Without ``keep_empty`` (the inner join of the dataflow) rows without any
     such user are dropped.  With it, they stay with an empty ``users``.
-    ``spread_by`` names row columns that spread a hot route's rows over
-    several tasks (default: window start and emit time).
+    ``spread_by`` names row columns that spread a route with a large
+    audience over several tasks (default: window start and emit time).
     """
     how = "left" if keep_empty else "inner"
     joined = lookup_join(rows, user_catalog, ["route_key"],
-                         spread_by or ["window_start", "emit_ts"], how, rows_per_split)
+                         spread_by or ["window_start", "emit_ts"], F.size("user_catalog"), how,
+                         entries_per_split)
     users = members_until(F.coalesce("user_catalog", F.array().cast(
         user_catalog.schema["user_catalog"].dataType)), bound, strict=True)
     out = joined.withColumn("users", users).drop("user_catalog")

@@ -30,9 +30,13 @@ GROUP = ["route_key", "window_start"]
 
 
 def flights_by_route(offers: DataFrame) -> DataFrame:
-    """Offers re-keyed by route and travel date, one row per distinct offer_id."""
-    return offers.dropDuplicates(["offer_id"]).select(
-        "offer_id", route_key().alias("route_key"), "airline", "price", "ts", "arrival_ts")
+    """Offers re-keyed by route and travel date, one row per distinct offer_id.
+
+    Rows sharing an offer_id are exact copies, so ``distinct`` over the
+    projected row (which keeps the id) leaves each offer once.
+    """
+    return offers.select("offer_id", route_key().alias("route_key"), "airline", "price", "ts",
+                         "arrival_ts").distinct()
 
 
 def key_offers(offers: DataFrame, window_seconds: int = WINDOW_SECONDS,
@@ -104,11 +108,11 @@ def per_offer_updates(keyed: DataFrame) -> DataFrame:
     holds the distinct offers of the same key and window up to and including
     this one.
     """
-    distinct_offers = keyed.dropDuplicates(["offer_id"]).select(
+    distinct_offers = keyed.select(
         "offer_id", *GROUP, "flight",
-        F.struct("arrival_ts", "offer_id").alias("position"))
+        F.struct("arrival_ts", "offer_id").alias("position")).distinct()
     catalog = flight_catalog(distinct_offers, "position")
-    return (lookup_join(distinct_offers, catalog, GROUP, ["offer_id"])
+    return (lookup_join(distinct_offers, catalog, GROUP, ["offer_id"], F.size("catalog"))
             .select("offer_id", *GROUP, "position",
                     members_until("catalog", F.col("position"))
                     .alias("flights")))

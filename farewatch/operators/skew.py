@@ -1,45 +1,52 @@
 """Lookup joins that split hot keys across tasks.
 
 Many steps join rows (updates, offers, subscriptions) to a catalog holding
-one row per key.  When one key carries a large share of the rows, a plain
-hash join sends all of them to one task.  Here the rows of each key are
-counted first (a partial aggregate, so cheap), and only keys with more than
-``rows_per_split`` rows get several salt buckets: their rows are spread over
-the buckets by a hash and their single catalog row is copied to each bucket.
-Cold keys keep one bucket, so the catalog is not multiplied for them, and
-the table of hot keys is small enough for the planner to broadcast it once
+one row per key, and every joined row then yields up to the catalog's width
+of output entries (a window's offers, a route's users).  When one key
+carries a large share of that output, a plain hash join puts all of it in
+one task.  Here each key's output is estimated as ``rows x catalog width``;
+only keys above ``entries_per_split`` get several salt buckets: their rows
+are spread over the buckets by a hash, and their single catalog row is
+copied to each bucket.  The number of buckets never exceeds the key's row
+count, so the copies never outweigh the output.  Cold keys keep one bucket,
+and the table of hot keys is small enough for the planner to broadcast once
 its size is measured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that one task handles before the key is split.
-DEFAULT_ROWS_PER_SPLIT = 20_000
+# Output entries (rows times catalog width) one task produces for one key
+# before the key is split.
+DEFAULT_ENTRIES_PER_SPLIT = 20_000_000
 
 _SPLITS = "_splits"
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, keys: list[str], rows_per_split: int) -> DataFrame:
-    """Keys with more than ``rows_per_split`` rows and their number of buckets."""
+def hot_keys(rows: DataFrame, catalog: DataFrame, keys: list[str], width: Column,
+             entries_per_split: int) -> DataFrame:
+    """Keys whose estimated output exceeds ``entries_per_split``, with their bucket count."""
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") > rows_per_split)
-            .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_split)).cast("int")
-                    .alias(_SPLITS)))
+    widths = catalog.select(*keys, F.greatest(width, F.lit(1)).alias("_width"))
+    splits = F.least(F.col("_rows"),
+                     F.ceil(F.col("_rows") * F.col("_width") / F.lit(entries_per_split)))
+    return (counts.join(widths, keys)
+            .select(*keys, splits.cast("int").alias(_SPLITS))
+            .where(F.col(_SPLITS) > 1))
 
 
 def lookup_join(rows: DataFrame, catalog: DataFrame, keys: list[str], spread_by: list[str],
-                how: str = "inner",
-                rows_per_split: int = DEFAULT_ROWS_PER_SPLIT) -> DataFrame:
-    """Join ``rows`` to ``catalog`` (one row per key), splitting hot keys.
+                width: Column, how: str = "inner",
+                entries_per_split: int = DEFAULT_ENTRIES_PER_SPLIT) -> DataFrame:
+    """``rows.join(catalog, keys, how)``, with hot keys spread over several tasks.
 
-    ``spread_by`` are row columns whose hash picks the bucket of a hot key's
-    row; the result is the same as ``rows.join(catalog, keys, how)``.
+    ``spread_by`` are row columns whose hash picks a hot key's bucket;
+    ``width`` is a catalog expression giving the output entries per row.
     """
-    hot = hot_keys(rows, keys, rows_per_split)
+    hot = hot_keys(rows, catalog, keys, width, entries_per_split)
     bucket = F.when(F.col(_SPLITS).isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*spread_by), F.col(_SPLITS)).cast("int"))
     salted_rows = rows.join(hot, keys, "left").withColumn(_SALT, bucket).drop(_SPLITS)

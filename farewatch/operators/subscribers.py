@@ -17,8 +17,8 @@ from farewatch.operators.skew import lookup_join
 
 def requests_by_route(subscriptions: DataFrame) -> DataFrame:
     """Subscriptions re-keyed by route and travel date, one row per subscription_id."""
-    return subscriptions.dropDuplicates(["subscription_id"]).select(
-        "subscription_id", route_key().alias("route_key"), "user", "arrival_ts")
+    return subscriptions.select(
+        "subscription_id", route_key().alias("route_key"), "user", "arrival_ts").distinct()
 
 
 def subscriber_pairs(subscriptions: DataFrame) -> DataFrame:
@@ -57,12 +57,13 @@ def subscriber_updates(subscriptions: DataFrame) -> DataFrame:
     Subscriptions are processed in ``(arrival_ts, subscription_id)`` order;
     ``users`` is the route key's whole user set up to and including this one.
     """
-    rows = subscriptions.dropDuplicates(["subscription_id"]).select(
+    rows = subscriptions.select(
         "subscription_id", route_key().alias("route_key"), "user",
-        F.struct("arrival_ts", "subscription_id").alias("position"))
+        F.struct("arrival_ts", "subscription_id").alias("position")).distinct()
     firsts = rows.groupBy("route_key", "user").agg(F.min("position").alias("first"))
     catalog = firsts.groupBy("route_key").agg(catalog_of("user", "first").alias("user_catalog"))
-    return lookup_join(rows, catalog, ["route_key"], ["subscription_id"]).select(
+    return lookup_join(rows, catalog, ["route_key"], ["subscription_id"],
+                       F.size("user_catalog")).select(
         "subscription_id", "route_key",
         members_until("user_catalog", F.col("position")).alias("users"))
 
@@ -80,7 +81,7 @@ def approx_subscribers_by_route(subscriptions: DataFrame, rsd: float = 0.01) ->
 
 def subscriber_growth(subscriptions: DataFrame) -> DataFrame:
     """Hourly subscriptions, new ``(route_key, user)`` pairs and running total of pairs."""
-    hourly = (subscriptions.dropDuplicates(["subscription_id"])
+    hourly = (subscriptions.select("subscription_id", "arrival_ts").distinct()
               .groupBy(floor_time("arrival_ts", 3600).alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("subscriptions")))
     new_pairs = (subscriber_pairs(subscriptions)

@@ -42,11 +42,13 @@ def _alerts(spark, folder):
 
 def route_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Route key of every distinct offer and subscription."""
-    offers = _offers(spark, folder).dropDuplicates(["offer_id"]).select(
-        F.lit("offer").alias("kind"), F.col("offer_id").alias("id"), route_key().alias("route_key"))
-    subs = _subs(spark, folder).dropDuplicates(["subscription_id"]).select(
+    # Rows with the same id are exact copies, so equal projected rows are one record.
+    offers = _offers(spark, folder).select(
+        F.lit("offer").alias("kind"), F.col("offer_id").alias("id"),
+        route_key().alias("route_key")).distinct()
+    subs = _subs(spark, folder).select(
         F.lit("subscription").alias("kind"), F.col("subscription_id").alias("id"),
-        route_key().alias("route_key"))
+        route_key().alias("route_key")).distinct()
     return offers.unionByName(subs)
 
 

@@ -17,10 +17,15 @@ POSITION = ["topic_partition", "msg_offset"]
 MESSAGE_COLUMNS = ["topic_partition", "msg_offset", "msg_key", "value", "msg_ts", "received_ts"]
 
 
-def dedup_positions(messages: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """One row per log position.  Rows sharing a position are exact copies,
-    so whichever copy survives is the record."""
-    return messages.dropDuplicates((extra_keys or []) + POSITION)
+def dedup_positions(messages: DataFrame) -> DataFrame:
+    """One row per log position.
+
+    Rows sharing a position are exact copies, so removing equal rows leaves
+    each position once.  A plain ``distinct`` is a hash aggregate keyed by the
+    whole row, cheaper than keeping the first row per position, which needs
+    a sort-based aggregate.  The frame must include the position columns.
+    """
+    return messages.distinct()
 
 
 def read_topics(spark: SparkSession, folder: str, dumps: list[str],
@@ -63,8 +68,7 @@ def message_lag(messages: DataFrame) -> DataFrame:
     precision, negative when the record time is ahead of its arrival.
     """
     positions = dedup_positions(
-        messages.select("topic", "topic_partition", "msg_offset", "msg_ts", "received_ts"),
-        ["topic"])
+        messages.select("topic", "topic_partition", "msg_offset", "msg_ts", "received_ts"))
     lag = (F.unix_micros("received_ts") - F.unix_micros("msg_ts")) / F.lit(1_000_000.0)
     return (positions
             .select("topic", floor_time("received_ts", 3600).alias("hour_start"), lag.alias("lag"))

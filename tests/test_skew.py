@@ -17,11 +17,12 @@ def test_lookup_join_equals_plain_join(spark):
                                                      (F.col("id") + 10_000).alias("v")))
     rows = rows.unionByName(spark.createDataFrame([(7, -1)], "k BIGINT, v BIGINT"))
     catalog = spark.createDataFrame([(0, "zero"), (1, "one"), (2, "two")], "k BIGINT, name STRING")
-    assert hot_keys(rows, ["k"], 100).where("k = 0").first()._splits > 1
+    width = F.length("name")
+    assert hot_keys(rows, catalog, ["k"], width, 100).where("k = 0").first()._splits > 1
     for how in ["inner", "left"]:
         plain = sorted(map(tuple, rows.join(catalog, ["k"], how).collect()), key=str)
-        salted = sorted(map(tuple, lookup_join(rows, catalog, ["k"], ["v"], how, 100).collect()),
-                        key=str)
+        salted = sorted(map(tuple, lookup_join(rows, catalog, ["k"], ["v"], width, how,
+                                               100).collect()), key=str)
         assert salted == plain
 
 
@@ -32,6 +33,6 @@ def test_alerts_with_small_splits_equal_default(spark, root):
     updates = offer_ops.coalesced_updates(keyed)
     catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subs))
     default = alert_ops.attach_users(updates, catalog, F.col("emit_ts"))
-    split = alert_ops.attach_users(updates, catalog, F.col("emit_ts"), rows_per_split=5)
-    assert hot_keys(updates, ["route_key"], 5).count() > 0
+    split = alert_ops.attach_users(updates, catalog, F.col("emit_ts"), entries_per_split=50)
+    assert hot_keys(updates, catalog, ["route_key"], F.size("user_catalog"), 50).count() > 0
     assert sorted(map(norm, default.collect())) == sorted(map(norm, split.collect()))
