@@ -146,3 +146,30 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
+                   starting_offsets: str = "latest", stream: bool = True,
+                   options: dict[str, str] | None = None) -> DataFrame:
+    """A Kafka topic in the dump layout used by every job.
+
+    ``starting_offsets`` is ``"latest"`` (skip the backlog on a first start),
+    ``"earliest"`` or a JSON map of partition offsets, as saved by
+    :func:`resolve_start_offsets`.  A streaming query resumes from its
+    checkpoint regardless.  The broker append time stands in for
+    ``received_ts``.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    return raw.select(
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("msg_ts"),
+        F.col("timestamp").alias("received_ts"),
+    )
