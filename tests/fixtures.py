@@ -79,7 +79,8 @@ def code_lists(spark):
 
 VALID_FLIGHT = '{"airline":"DELTA","src":"LONDON","dest":"PARIS","date":"2024-01-05","price":150}'
 
-# Offer message values and the reason each must get (None: valid).
+# Offer message values and the reason each must get (None: valid).  The
+# broken values are deliberately corrupted, made up for the test.
 FLIGHT_CASES = [
     ('{"airline":"DELTA","src":"LONDON","dest":"PARIS","date":"2024-01-05","price":150,'
      '"extra":{"a":[1,2]}}', None),
@@ -124,6 +125,7 @@ FLIGHT_CASES = [
     ("{}", "missing_key_field"),
 ]
 
+# Subscription message values, valid and deliberately broken, made up for the test.
 REQUEST_CASES = [
     ('{"user":"u1","src":"LONDON","dest":"PARIS","date":"2024-01-05"}', None),
     ('{"user":null,"src":"LONDON","dest":"PARIS","date":"2024-01-05"}', None),

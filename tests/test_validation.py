@@ -53,6 +53,7 @@ def test_copies_of_a_position_count_once(spark):
 
 def test_fail_on_invalid(spark):
     cities, airlines = code_lists(spark)
+    # "{" is a deliberately truncated value, made up for the test.
     classified = validation.fail_on_invalid(validation.classify(
         _messages(spark, [FLIGHT_CASES[0][0], "{"]), "flights", cities, airlines))
     try:
@@ -129,6 +130,7 @@ def test_alert_round_trip(spark):
 
 
 def test_alert_decode_cases(spark):
+    # Alert values made up for the test; all but the first are deliberately broken.
     good = ('{"users":["b","a",null,"a"],"flights":[{"airline":"X","src":"A","dest":"B",'
             '"date":"2024-01-05","price":1,"note":"x"}],"extra":1}')
     values = [good, None, '{"users":["a"],"flights":[', '{"users":"a","flights":[]}',
