@@ -141,11 +141,18 @@ def commit_offsets(spark: SparkSession, rows: DataFrame, state_dir: str) -> None
     spark.read.parquet(staging).write.mode("overwrite").parquet(committed)
 
 
+OFFSETS_SCHEMA = "topic_partition INT, start_offset BIGINT"
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when a saved offsets table exists at ``path``."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.schema(OFFSETS_SCHEMA).parquet(path).limit(0).collect()
+    except AnalysisException:
+        return False
+    return True
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
