@@ -177,8 +177,9 @@ def records_validate(spark: SparkSession, folder: str, quarantine: bool = True,
                      quarantine_dir: str | None = None) -> DataFrame:
     """Invalid records of both input topics, each with its first reason.
 
-    With ``quarantine`` off, the job fails on the first invalid record.
-    With ``quarantine_dir``, the invalid records are also written there.
+    The records are written to ``quarantine_dir`` (by default a fresh folder
+    under the checkpoint root) and returned from there.  With ``quarantine``
+    off, the job fails on the first invalid record instead.
     """
     both = _classified(spark, folder, "offer_messages", "flights").unionByName(
         _classified(spark, folder, "subscription_messages", "requests"),
@@ -186,10 +187,10 @@ def records_validate(spark: SparkSession, folder: str, quarantine: bool = True,
     if not quarantine:
         both = validation.fail_on_invalid(both)
     bad = validation.invalid_records(both)
-    if quarantine_dir:
-        bad.write.mode("overwrite").partitionBy("topic").parquet(quarantine_dir)
-        bad = spark.read.parquet(quarantine_dir)
-    return bad.select("topic", "topic_partition", "msg_offset", "msg_key", "value", "reason")
+    quarantine_dir = quarantine_dir or f"{new_work_dir(spark, 'records_validate')}/quarantine"
+    bad.write.mode("overwrite").partitionBy("topic").parquet(quarantine_dir)
+    return (spark.read.parquet(quarantine_dir)
+            .select("topic", "topic_partition", "msg_offset", "msg_key", "value", "reason"))
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,19 +6,30 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for hour buckets and JSON dates, adaptive
 # execution so that small sides are broadcast only after their size is
-# measured and skewed join partitions are split, and RocksDB for streaming
-# state that outgrows executor memory.
+# measured, shuffle partitions are coalesced to the advisory size and skewed
+# join partitions are split, and RocksDB with changelog checkpoints for
+# streaming state that outgrows executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+# Starting points for large clusters: many initial shuffle partitions, which
+# adaptive execution coalesces, and larger input splits for the scans.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
 
 def build_session(app_name: str = "farewatch", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:

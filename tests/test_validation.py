@@ -139,3 +139,13 @@ def test_alert_decode_cases(spark):
     rows = {r.msg_offset: r for r in reports.decode_alert_messages(dump).collect()}
     assert set(rows) == {0}
     assert list(rows[0].users) == [None, "a", "b"]
+
+
+def test_message_job_fails_without_quarantine(spark, root):
+    from farewatch.plans import jobs
+    try:
+        jobs.price_alerts_from_messages(spark, f"{root}/sf0.001", quarantine=False).count()
+    except Exception as err:  # the dumps hold invalid records, so the job must stop
+        assert "invalid record" in str(err)
+    else:
+        raise AssertionError("invalid records did not fail the job")
