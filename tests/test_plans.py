@@ -28,3 +28,15 @@ def test_flagship_reads_only_needed_columns(spark, root):
     # offer_id is not needed by the replay, so it must not be read.
     assert "offer_id" not in plan
     assert "subscription_id" not in plan
+
+
+def test_time_filters_reach_the_scan(spark, root):
+    plan = _plan(jobs.subscribers_as_of(spark, f"{root}/sf0.001"))
+    assert "PushedFilters: [IsNotNull(arrival_ts), LessThan(arrival_ts" in plan
+    from farewatch.sources import messages
+    from farewatch.sources.tables import read_table
+    dump = read_table(spark, f"{root}/sf0.001", "offer_messages")
+    plan = _plan(messages.resolve_start_offsets(dump, jobs.DEFAULT_FIRST_START))
+    assert "GreaterThanOrEqual(received_ts" in plan
+    # Only the columns the start offsets need are read.
+    assert "ReadSchema: struct<topic_partition:int,msg_offset:bigint,received_ts:timestamp>" in plan
