@@ -17,36 +17,45 @@ from farewatch.config import TICK_SECONDS, WINDOW_SECONDS
 from farewatch.functions.sets import members_until
 from farewatch.operators import offers as offer_ops
 from farewatch.operators import subscribers as sub_ops
-from farewatch.operators.skew import DEFAULT_ENTRIES_PER_SPLIT, lookup_join
+from farewatch.operators.skew import lookup_join, row_counts
 
 ALERT_COLUMNS = ["route_key", "window_start", "emit_ts", "users", "flights"]
 
 
 def attach_users(rows: DataFrame, user_catalog: DataFrame, bound: Column,
                  keep_empty: bool = False, spread_by: list[str] | None = None,
-                 entries_per_split: int = DEFAULT_ENTRIES_PER_SPLIT) -> DataFrame:
+                 counts: DataFrame | None = None,
+                 entries_per_split: int | None = None) -> DataFrame:
     """Add ``users``: the route key's users whose first arrival is before ``bound``.
 
     Without ``keep_empty`` (the inner join of the dataflow) rows without any
     such user are dropped.  With it, they stay with an empty ``users``.
     ``spread_by`` names row columns that spread a route with a large
-    audience over several tasks (default: window start and emit time).
+    audience over several tasks (default: window start and emit time);
+    ``counts`` are the rows per route key, when the caller has them.
     """
     how = "left" if keep_empty else "inner"
     joined = lookup_join(rows, user_catalog, ["route_key"],
-                         spread_by or ["window_start", "emit_ts"], F.size("user_catalog"), how,
-                         entries_per_split)
+                         spread_by or ["window_start", "emit_ts"], F.size("user_catalog"), counts,
+                         how, entries_per_split)
     users = members_until(F.coalesce("user_catalog", F.array().cast(
         user_catalog.schema["user_catalog"].dataType)), bound, strict=True)
     out = joined.withColumn("users", users).drop("user_catalog")
     return out if keep_empty else out.where(F.size("users") > 0)
 
 
+def update_counts(keyed_offers: DataFrame) -> DataFrame:
+    """Coalesced updates per route key, from a narrow pass over the offers."""
+    return row_counts(keyed_offers.select("route_key", "window_start", "emit_ts").distinct(),
+                      ["route_key"])
+
+
 def alerts_from_keyed(keyed_offers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Alerts from offers already keyed by :func:`offers.key_offers`."""
     updates = offer_ops.coalesced_updates(keyed_offers)
     catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subscriptions))
-    return attach_users(updates, catalog, F.col("emit_ts")).select(*ALERT_COLUMNS)
+    return attach_users(updates, catalog, F.col("emit_ts"),
+                        counts=update_counts(keyed_offers)).select(*ALERT_COLUMNS)
 
 
 def price_alerts(offers: DataFrame, subscriptions: DataFrame,
@@ -71,7 +80,8 @@ def dropped_updates(offers: DataFrame, subscriptions: DataFrame,
     keyed = offer_ops.key_offers(offers, window_seconds, tick_seconds)
     updates = offer_ops.coalesced_updates(keyed)
     catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subscriptions))
-    return (attach_users(updates, catalog, F.col("emit_ts"), keep_empty=True)
+    return (attach_users(updates, catalog, F.col("emit_ts"), keep_empty=True,
+                         counts=update_counts(keyed))
             .where(F.size("users") == 0)
             .select("route_key", "window_start", "emit_ts",
                     F.size("flights").cast("bigint").alias("flight_count")))
@@ -88,7 +98,9 @@ def flights_join_subscribers(offers: DataFrame, subscriptions: DataFrame,
     keyed = offer_ops.key_offers(offers, window_seconds)
     updates = offer_ops.per_offer_updates(keyed)
     catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subscriptions))
-    return (attach_users(updates, catalog, F.col("position.arrival_ts"), spread_by=["offer_id"])
+    per_route = row_counts(keyed.select("route_key", "offer_id").distinct(), ["route_key"])
+    return (attach_users(updates, catalog, F.col("position.arrival_ts"), spread_by=["offer_id"],
+                         counts=per_route)
             .select("offer_id", "route_key", "window_start", "users", "flights"))
 
 

@@ -111,8 +111,13 @@ def per_offer_updates(keyed: DataFrame) -> DataFrame:
     distinct_offers = keyed.select(
         "offer_id", *GROUP, "flight",
         F.struct("arrival_ts", "offer_id").alias("position")).distinct()
-    catalog = flight_catalog(distinct_offers, "position")
-    return (lookup_join(distinct_offers, catalog, GROUP, ["offer_id"], F.size("catalog"))
+    firsts = distinct_offers.groupBy(*GROUP, "flight").agg(
+        F.min("position").alias("first"), F.count(F.lit(1)).alias("_n"))
+    catalog = firsts.groupBy(*GROUP).agg(catalog_of("flight", "first").alias("catalog"),
+                                         F.sum("_n").alias("_rows"))
+    counts = catalog.select(*GROUP, "_rows")
+    return (lookup_join(distinct_offers, catalog.drop("_rows"), GROUP, ["offer_id"],
+                        F.size("catalog"), counts)
             .select("offer_id", *GROUP, "position",
                     members_until("catalog", F.col("position"))
                     .alias("flights")))

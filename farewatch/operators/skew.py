@@ -26,10 +26,19 @@ _SPLITS = "_splits"
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, catalog: DataFrame, keys: list[str], width: Column,
+def row_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per key, as ``keys + [_rows]``."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def hot_keys(counts: DataFrame, catalog: DataFrame, keys: list[str], width: Column,
              entries_per_split: int) -> DataFrame:
-    """Keys whose estimated output exceeds ``entries_per_split``, with their bucket count."""
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    """Keys whose estimated output exceeds ``entries_per_split``, with their bucket count.
+
+    ``counts`` holds the rows per key (``keys + [_rows]``).  Callers pass
+    counts from an aggregate they already have, or from a narrow pass over
+    their input, so that finding hot keys does not recompute the rows.
+    """
     widths = catalog.select(*keys, F.greatest(width, F.lit(1)).alias("_width"))
     splits = F.least(F.col("_rows"),
                      F.ceil(F.col("_rows") * F.col("_width") / F.lit(entries_per_split)))
@@ -39,14 +48,18 @@ def hot_keys(rows: DataFrame, catalog: DataFrame, keys: list[str], width: Column
 
 
 def lookup_join(rows: DataFrame, catalog: DataFrame, keys: list[str], spread_by: list[str],
-                width: Column, how: str = "inner",
-                entries_per_split: int = DEFAULT_ENTRIES_PER_SPLIT) -> DataFrame:
+                width: Column, counts: DataFrame | None = None, how: str = "inner",
+                entries_per_split: int | None = None) -> DataFrame:
     """``rows.join(catalog, keys, how)``, with hot keys spread over several tasks.
 
     ``spread_by`` are row columns whose hash picks a hot key's bucket;
-    ``width`` is a catalog expression giving the output entries per row.
+    ``width`` is a catalog expression giving the output entries per row;
+    ``counts`` are the rows per key (counted from ``rows`` when absent);
+    ``entries_per_split`` defaults to :data:`DEFAULT_ENTRIES_PER_SPLIT`.
     """
-    hot = hot_keys(rows, catalog, keys, width, entries_per_split)
+    entries_per_split = entries_per_split or DEFAULT_ENTRIES_PER_SPLIT
+    counts = row_counts(rows, keys) if counts is None else counts
+    hot = hot_keys(counts, catalog, keys, width, entries_per_split)
     bucket = F.when(F.col(_SPLITS).isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64(*spread_by), F.col(_SPLITS)).cast("int"))
     salted_rows = rows.join(hot, keys, "left").withColumn(_SALT, bucket).drop(_SPLITS)

@@ -60,10 +60,12 @@ def subscriber_updates(subscriptions: DataFrame) -> DataFrame:
     rows = subscriptions.select(
         "subscription_id", route_key().alias("route_key"), "user",
         F.struct("arrival_ts", "subscription_id").alias("position")).distinct()
-    firsts = rows.groupBy("route_key", "user").agg(F.min("position").alias("first"))
-    catalog = firsts.groupBy("route_key").agg(catalog_of("user", "first").alias("user_catalog"))
-    return lookup_join(rows, catalog, ["route_key"], ["subscription_id"],
-                       F.size("user_catalog")).select(
+    firsts = rows.groupBy("route_key", "user").agg(F.min("position").alias("first"),
+                                                   F.count(F.lit(1)).alias("_n"))
+    catalog = firsts.groupBy("route_key").agg(catalog_of("user", "first").alias("user_catalog"),
+                                              F.sum("_n").alias("_rows"))
+    return lookup_join(rows, catalog.drop("_rows"), ["route_key"], ["subscription_id"],
+                       F.size("user_catalog"), catalog.select("route_key", "_rows")).select(
         "subscription_id", "route_key",
         members_until("user_catalog", F.col("position")).alias("users"))
 

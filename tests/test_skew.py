@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from farewatch.operators import alerts as alert_ops
 from farewatch.operators import offers as offer_ops
 from farewatch.operators import subscribers as sub_ops
-from farewatch.operators.skew import hot_keys, lookup_join
+from farewatch.operators.skew import hot_keys, lookup_join, row_counts
 from farewatch.sources.tables import read_table
 from tests.helpers import norm
 
@@ -18,10 +18,11 @@ def test_lookup_join_equals_plain_join(spark):
     rows = rows.unionByName(spark.createDataFrame([(7, -1)], "k BIGINT, v BIGINT"))
     catalog = spark.createDataFrame([(0, "zero"), (1, "one"), (2, "two")], "k BIGINT, name STRING")
     width = F.length("name")
-    assert hot_keys(rows, catalog, ["k"], width, 100).where("k = 0").first()._splits > 1
+    assert hot_keys(row_counts(rows, ["k"]), catalog, ["k"], width, 100).where(
+        "k = 0").first()._splits > 1
     for how in ["inner", "left"]:
         plain = sorted(map(tuple, rows.join(catalog, ["k"], how).collect()), key=str)
-        salted = sorted(map(tuple, lookup_join(rows, catalog, ["k"], ["v"], width, how,
+        salted = sorted(map(tuple, lookup_join(rows, catalog, ["k"], ["v"], width, None, how,
                                                100).collect()), key=str)
         assert salted == plain
 
@@ -34,5 +35,24 @@ def test_alerts_with_small_splits_equal_default(spark, root):
     catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subs))
     default = alert_ops.attach_users(updates, catalog, F.col("emit_ts"))
     split = alert_ops.attach_users(updates, catalog, F.col("emit_ts"), entries_per_split=50)
-    assert hot_keys(updates, catalog, ["route_key"], F.size("user_catalog"), 50).count() > 0
+    assert hot_keys(row_counts(updates, ["route_key"]), catalog, ["route_key"],
+                    F.size("user_catalog"), 50).count() > 0
     assert sorted(map(norm, default.collect())) == sorted(map(norm, split.collect()))
+
+
+def test_split_per_offer_and_subscriber_lookups_equal_default(spark, root, monkeypatch):
+    from farewatch.operators import skew
+    folder = f"{root}/sf0.001"
+    offers, subs = read_table(spark, folder, "offers"), read_table(spark, folder, "subscriptions")
+    default_offers = sorted(map(norm, alert_ops.flights_join_subscribers(offers, subs).collect()))
+    default_subs = sorted(map(norm, sub_ops.subscriber_updates(subs).collect()))
+    default_alerts = sorted(map(norm, alert_ops.price_alerts(offers, subs).collect()))
+    # Tiny buckets force every lookup to split its keys.
+    monkeypatch.setattr(skew, "DEFAULT_ENTRIES_PER_SPLIT", 20)
+    keyed = offer_ops.key_offers(offers)
+    assert skew.hot_keys(alert_ops.update_counts(keyed), sub_ops.subscriber_catalog(
+        sub_ops.subscriber_pairs(subs)), ["route_key"], F.size("user_catalog"), 20).count() > 0
+    assert sorted(map(norm, alert_ops.flights_join_subscribers(offers, subs).collect())) == \
+        default_offers
+    assert sorted(map(norm, sub_ops.subscriber_updates(subs).collect())) == default_subs
+    assert sorted(map(norm, alert_ops.price_alerts(offers, subs).collect())) == default_alerts
