@@ -330,8 +330,10 @@ def price_alerts_from_messages(spark: SparkSession, folder: str, target: str | N
     if quarantine:
         bad = validation.invalid_records(offers_c).unionByName(validation.invalid_records(subs_c))
         bad.write.mode("overwrite").partitionBy("topic").parquet(f"{work}/quarantine")
-    offers = validation.valid_offers(offers_c)
-    subs = validation.valid_requests(subs_c)
+    # Copies of a record change no alert (sets and ticks are distinct), so the
+    # replay reads the valid rows without removing copies first.
+    offers = validation.valid_offers(offers_c, distinct=False)
+    subs = validation.valid_requests(subs_c, distinct=False)
     alerts = alert_ops.price_alerts(offers, subs)
     return _publish(spark, publish.alert_messages(alerts), "price_alerts_from_messages",
                     target or f"{work}/alerts")
