@@ -94,3 +94,42 @@ def test_lateness_matches_rules(spark, offers):
             want = ("expired" if end <= clock - 86400 else "late" if end <= clock
                     else "on_time")
         assert got[i] == want
+
+
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(offers=offer_rows, subs=sub_rows)
+def test_per_offer_alerts_match_replay(spark, offers, subs):
+    o, s = _frames(spark, offers, subs)
+    got = {r.offer_id: (r.route_key, secs(r.window_start), tuple(r.users),
+                        tuple(tuple(f) for f in r.flights))
+           for r in alert_ops.flights_join_subscribers(o, s).collect()}
+    want = {}
+    for i, (r, _, _, arr, d) in enumerate(offers):
+        key, window = _key(ROUTES[r]), (arr + d) // 60 * 60
+        users = {u for r2, u, a2 in subs if _key(ROUTES[r2]) == key and a2 < arr}
+        if not users:
+            continue
+        flights = {(a2, *ROUTES[r2][:2], ROUTES[r2][2], p2)
+                   for j, (r2, a2, p2, arr2, d2) in enumerate(offers)
+                   if _key(ROUTES[r2]) == key and (arr2 + d2) // 60 * 60 == window
+                   and (arr2, j) <= (arr, i)}
+        want[i] = (key, window, tuple(_sorted(users)), tuple(_sorted(flights)))
+    assert got == want
+
+
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(subs=sub_rows.filter(bool))
+def test_subscriber_updates_match_replay(spark, subs):
+    from farewatch.operators import subscribers as sub_ops
+    _, s = _frames(spark, [(0, "X1", 100, 0, 0)], subs)
+    got = {r.subscription_id: (r.route_key, tuple(r.users))
+           for r in sub_ops.subscriber_updates(s).collect()}
+    want = {}
+    for i, (r, _, arr) in enumerate(subs):
+        key = _key(ROUTES[r])
+        users = {u for j, (r2, u, a2) in enumerate(subs)
+                 if _key(ROUTES[r2]) == key and (a2, j) <= (arr, i)}
+        want[100 + i] = (key, tuple(_sorted(users)))
+    assert got == want
