@@ -52,10 +52,9 @@ def update_counts(keyed_offers: DataFrame) -> DataFrame:
 
 def alerts_from_keyed(keyed_offers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Alerts from offers already keyed by :func:`offers.key_offers`."""
-    updates = offer_ops.coalesced_updates(keyed_offers)
+    updates, counts = offer_ops.coalesced_updates_with_counts(keyed_offers)
     catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subscriptions))
-    return attach_users(updates, catalog, F.col("emit_ts"),
-                        counts=update_counts(keyed_offers)).select(*ALERT_COLUMNS)
+    return attach_users(updates, catalog, F.col("emit_ts"), counts=counts).select(*ALERT_COLUMNS)
 
 
 def price_alerts(offers: DataFrame, subscriptions: DataFrame,
@@ -78,10 +77,9 @@ def dropped_updates(offers: DataFrame, subscriptions: DataFrame,
                     tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Updates the inner join drops because no one had subscribed yet."""
     keyed = offer_ops.key_offers(offers, window_seconds, tick_seconds)
-    updates = offer_ops.coalesced_updates(keyed)
+    updates, counts = offer_ops.coalesced_updates_with_counts(keyed)
     catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subscriptions))
-    return (attach_users(updates, catalog, F.col("emit_ts"), keep_empty=True,
-                         counts=update_counts(keyed))
+    return (attach_users(updates, catalog, F.col("emit_ts"), keep_empty=True, counts=counts)
             .where(F.size("users") == 0)
             .select("route_key", "window_start", "emit_ts",
                     F.size("flights").cast("bigint").alias("flight_count")))

@@ -85,9 +85,19 @@ def coalesced_updates(keyed: DataFrame) -> DataFrame:
     arrived before ``emit_ts``.  An update repeats an unchanged set when only
     copies of known offers arrived.
     """
+    return coalesced_updates_with_counts(keyed)[0]
+
+
+def coalesced_updates_with_counts(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`coalesced_updates` and the number of updates per route key.
+
+    The counts come from the same per-window tick sets, so they reuse that
+    aggregate's shuffle instead of reading the offers again.
+    """
     ticks = keyed.groupBy(*GROUP).agg(F.collect_set("emit_ts").alias("ticks"))
     firsts = keyed.groupBy(*GROUP, "flight").agg(F.min("emit_ts").alias("first"))
-    return updates_from_firsts(ticks, firsts)
+    counts = ticks.groupBy("route_key").agg(F.sum(F.size("ticks")).alias("_rows"))
+    return updates_from_firsts(ticks, firsts), counts
 
 
 def updates_from_firsts(ticks: DataFrame, firsts: DataFrame) -> DataFrame:
