@@ -108,5 +108,8 @@ def alert_assemble(offers: DataFrame, subscriptions: DataFrame,
     window with every user the route key ever had."""
     windows = offer_ops.window_sets(offer_ops.key_offers(offers, window_seconds))
     users = sub_ops.subscribers_by_route(subscriptions).select("route_key", "users")
-    return windows.join(users, "route_key").select("route_key", "window_start", "users",
-                                                   "flights")
+    # Every window of a route carries the route's whole audience, so a popular
+    # route's windows are spread over several tasks.
+    joined = lookup_join(windows, users, ["route_key"], ["window_start"], F.size("users"),
+                         row_counts(windows, ["route_key"]))
+    return joined.select("route_key", "window_start", "users", "flights")

@@ -47,6 +47,7 @@ def test_split_per_offer_and_subscriber_lookups_equal_default(spark, root, monke
     default_offers = sorted(map(norm, alert_ops.flights_join_subscribers(offers, subs).collect()))
     default_subs = sorted(map(norm, sub_ops.subscriber_updates(subs).collect()))
     default_alerts = sorted(map(norm, alert_ops.price_alerts(offers, subs).collect()))
+    default_final = sorted(map(norm, alert_ops.alert_assemble(offers, subs).collect()))
     # Tiny buckets force every lookup to split its keys.
     monkeypatch.setattr(skew, "DEFAULT_ENTRIES_PER_SPLIT", 20)
     keyed = offer_ops.key_offers(offers)
@@ -56,3 +57,4 @@ def test_split_per_offer_and_subscriber_lookups_equal_default(spark, root, monke
         default_offers
     assert sorted(map(norm, sub_ops.subscriber_updates(subs).collect())) == default_subs
     assert sorted(map(norm, alert_ops.price_alerts(offers, subs).collect())) == default_alerts
+    assert sorted(map(norm, alert_ops.alert_assemble(offers, subs).collect())) == default_final
