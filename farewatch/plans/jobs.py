@@ -53,48 +53,59 @@ def route_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requests_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions re-keyed by route and travel date, one row per subscription."""
     return sub_ops.requests_by_route(_subs(spark, folder))
 
 
 def flights_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers re-keyed by route and travel date, one row per offer."""
     return offer_ops.flights_by_route(_offers(spark, folder))
 
 
 def subscribers_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct subscriber of each route key; a null user is one member."""
     return sub_ops.subscribers_by_route(_subs(spark, folder))
 
 
 def subscribers_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Subscribers per route key counting only subscriptions that arrived before ``as_of``."""
     return sub_ops.subscribers_as_of(_subs(spark, folder), as_of)
 
 
 def subscriber_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """After each subscription, the route key's whole user set so far."""
     return sub_ops.subscriber_updates(_subs(spark, folder))
 
 
 def approx_subscribers_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct non-null subscribers per route key."""
     return sub_ops.approx_subscribers_by_route(_subs(spark, folder))
 
 
 def subscriber_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly subscriptions, new subscriber pairs and their running total."""
     return sub_ops.subscriber_growth(_subs(spark, folder))
 
 
 def flights_by_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct offers and offer count per route key and 60-second window."""
     return offer_ops.flights_by_window(_offers(spark, folder))
 
 
 def flight_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """After each offer, its window's distinct offers so far."""
     keyed = offer_ops.key_offers(_offers(spark, folder))
     return offer_ops.per_offer_updates(keyed).select("offer_id", "route_key", "window_start",
                                                      "flights")
 
 
 def flight_updates_coalesced(spark: SparkSession, folder: str) -> DataFrame:
+    """Window updates coalesced per 10-second commit tick."""
     return offer_ops.coalesced_updates(offer_ops.key_offers(_offers(spark, folder)))
 
 
 def window_key_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Coalesced window updates keyed by route key alone."""
     return offer_ops.window_key_drop(flight_updates_coalesced(spark, folder))
 
 
@@ -112,52 +123,64 @@ def price_alerts_retained(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_join_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-offer alerts: each offer's window set with the users subscribed before it."""
     return alert_ops.flights_join_subscribers(_offers(spark, folder), _subs(spark, folder))
 
 
 def alert_assemble(spark: SparkSession, folder: str) -> DataFrame:
+    """Final alert per window with every user the route key ever had."""
     return alert_ops.alert_assemble(_offers(spark, folder), _subs(spark, folder))
 
 
 def dropped_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Updates that found no subscriber yet and so sent no alert."""
     return alert_ops.dropped_updates(_offers(spark, folder), _subs(spark, folder))
 
 
 def late_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each offer as on time, late or expired against one-day retention."""
     return lateness.late_flights(_offers(spark, folder))
 
 
 def late_offer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers per hour of arrival and lateness status."""
     return lateness.late_offer_report(_offers(spark, folder))
 
 
 # ----------------------------------------------------------------------- reports
 
 def user_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """One delivery row per alert and subscriber."""
     return reports.user_notifications(_alerts(spark, folder))
 
 
 def notifications_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts, routes and first and last emit time per subscriber."""
     return reports.notifications_per_user(_alerts(spark, folder))
 
 
 def alert_volume_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert and notification volume per route key, with the largest alert sizes."""
     return reports.alert_volume_by_route(_alerts(spark, folder))
 
 
 def top_routes_by_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty route keys causing the most notifications."""
     return reports.top_routes_by_notifications(_alerts(spark, folder))
 
 
 def approx_alert_fanout_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and tail sizes of alerts, in users and in flights."""
     return reports.approx_alert_fanout_quantiles(_alerts(spark, folder))
 
 
 def route_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers and windows against subscribers per route key, either side possibly empty."""
     return reports.route_demand(_offers(spark, folder), _subs(spark, folder))
 
 
 def updates_observe(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-tick counts of records, window updates and alerts."""
     offers, subs = _offers(spark, folder), _subs(spark, folder)
     keyed = offer_ops.key_offers(offers)
     updates = offer_ops.coalesced_updates(keyed)
@@ -194,6 +217,7 @@ def records_validate(spark: SparkSession, folder: str, quarantine: bool = True,
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad input records per topic, reason and hour of arrival."""
     both = _classified(spark, folder, "offer_messages", "flights").unionByName(
         _classified(spark, folder, "subscription_messages", "requests"),
         allowMissingColumns=True)
@@ -201,6 +225,7 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """City and airline codes in the feeds that are missing from the code lists."""
     cities, airlines = read_table(spark, folder, "cities"), read_table(spark, folder, "airlines")
     parts = []
     for dump, topic in [("offer_messages", "flights"), ("subscription_messages", "requests")]:
@@ -241,17 +266,20 @@ def requests_ingest(spark: SparkSession, folder: str, output_dir: str | None = N
 
 
 def message_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The offer dump with copies of a log position removed."""
     return msg.dedup_positions(read_table(spark, folder, "offer_messages")).select(
         *msg.MESSAGE_COLUMNS)
 
 
 def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset ranges, gaps and copies per topic partition of all three dumps."""
     dumps = ["offer_messages", "subscription_messages", "alert_messages"]
     return msg.partition_offsets(msg.read_topics(
         spark, folder, dumps, ["topic_partition", "msg_offset", "received_ts"]))
 
 
 def message_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly delay between record time and log arrival per topic."""
     dumps = ["offer_messages", "subscription_messages", "alert_messages"]
     return msg.message_lag(msg.read_topics(
         spark, folder, dumps, ["topic_partition", "msg_offset", "msg_ts", "received_ts"]))
@@ -274,14 +302,17 @@ def ingest_from_offset(spark: SparkSession, folder: str, state_dir: str | None =
 
 
 def alerts_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived alert topic decoded into a nested table."""
     return reports.decode_alert_messages(read_table(spark, folder, "alert_messages"))
 
 
 def alert_history_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user of the alert archive: alerts, routes, first and last emit time."""
     return reports.alert_history_by_user(alerts_ingest(spark, folder))
 
 
 def alert_archive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route key of the alert archive: alerts, largest audience, distinct offers."""
     return reports.alert_archive_summary(alerts_ingest(spark, folder))
 
 
