@@ -7,9 +7,14 @@ from farewatch.plans import jobs
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "PythonUDF"]
 
-JOBS = [jobs.price_alerts, jobs.price_alerts_retained, jobs.flights_join_subscribers,
-        jobs.flight_updates, jobs.subscriber_updates, jobs.records_validate, jobs.flights_ingest,
-        jobs.alerts_ingest, jobs.route_demand, jobs.late_flights]
+def _batch_jobs():
+    import inspect
+    return [fn for name, fn in sorted(inspect.getmembers(jobs, inspect.isfunction))
+            if not name.startswith("_") and fn.__module__ == jobs.__name__
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]]
+
+
+JOBS = _batch_jobs()
 
 
 def _plan(frame) -> str:
