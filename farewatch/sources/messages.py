@@ -171,7 +171,12 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
               .option("subscribe", topic).option("startingOffsets", starting_offsets))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
+    return from_kafka_records(reader.load())
+
+
+def from_kafka_records(raw: DataFrame) -> DataFrame:
+    """Kafka source rows (binary ``key`` and ``value``, ``partition``,
+    ``offset``, ``timestamp``) in the dump layout."""
     return raw.select(
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),

@@ -149,3 +149,20 @@ def test_message_job_fails_without_quarantine(spark, root):
         assert "invalid record" in str(err)
     else:
         raise AssertionError("invalid records did not fail the job")
+
+
+def test_kafka_records_map_to_the_dump_layout(spark):
+    from farewatch.sources.messages import MESSAGE_COLUMNS, from_kafka_records
+    # Records shaped like the Kafka source's rows, made up for the test.
+    raw = spark.createDataFrame(
+        [(bytearray(b"DELTA"), bytearray(FLIGHT_CASES[0][0].encode()), 3, 41, at(5)),
+         (None, None, 3, 42, at(6))],
+        "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    rows = from_kafka_records(raw).orderBy("msg_offset").collect()
+    assert sorted(rows[0].asDict()) == sorted(MESSAGE_COLUMNS)
+    assert rows[0].msg_key == "DELTA" and rows[0].value == FLIGHT_CASES[0][0]
+    assert rows[1].msg_key is None and rows[1].value is None
+    cities, airlines = code_lists(spark)
+    reasons = {r.msg_offset: r.reason for r in validation.classify(
+        from_kafka_records(raw), "flights", cities, airlines).collect()}
+    assert reasons == {41: None, 42: "null_value"}
