@@ -16,9 +16,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from farewatch.config import new_work_dir
+from farewatch.llm.tables import saved
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE = "spark.sql.streaming.stateStore."
+#: State on disk; without space set aside for each of many small stores.
+_STATE_CONF = {
+    _STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    _STATE + "rocksdb.changelogCheckpointing.enabled": "true",
+    _STATE + "rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_digest(text: Column) -> Column:
@@ -51,20 +57,20 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .parquet(f"{work}/digests").groupBy("digest")
             .agg(F.count("*").alias("group_size"), F.max(F.struct("id", "location")).alias("keep")))
     _run(seen, work)
-    # Counts only grow, so the latest state of a digest is its largest.
-    state = (spark.read.schema(f"digest binary, group_size long, keep {seen.schema['keep'].dataType.simpleString()}")
-             .parquet(f"{work}/state").groupBy("digest").agg(F.max(F.struct("group_size", "keep")).alias("s"))
-             .select("digest", "s.group_size", F.col("s.keep.id").alias("keep_id"),
-                     F.col("s.keep.location").alias("keep_location")))
+    # Counts only grow, so the latest state of a digest is its largest.  Written
+    # once more, it joins without an aggregate and a hot digest's rows can be split.
+    state = saved(
+        spark.read.schema(f"digest binary, group_size long, keep {seen.schema['keep'].dataType.simpleString()}")
+        .parquet(f"{work}/state").groupBy("digest").agg(F.max(F.struct("group_size", "keep")).alias("s"))
+        .select("digest", "s.group_size", F.col("s.keep.id").alias("keep_id"),
+                F.col("s.keep.location").alias("keep_location")), "digest-state")
 
     # Full bytes of every hit: one row per distinct text, counted before the shuffle.
     hits = state.where("group_size > 1").select("digest")
     texts = (docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("digest", digest(F.col("text")))
              .join(hits, "digest", "left_semi").groupBy("digest", "text")
              .agg(F.count("*").alias("group_size"), F.max("id").alias("keep_id")))
-    clashes = (texts.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"))
-    clashes.write.parquet(f"{work}/clashes")
-    clashes = spark.read.schema(clashes.schema).parquet(f"{work}/clashes")
+    clashes = saved(texts.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "clashes")
     answer = rows.select("id", "digest").join(state, "digest")
     if not clashes.isEmpty():
         # Texts that share a digest and nothing else: their bytes are the key.
@@ -83,23 +89,25 @@ def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def _run(seen: DataFrame, work: str) -> None:
     """Run the stream over everything written so far, with state in RocksDB."""
     spark = seen.sparkSession
-    before = spark.conf.get(_PROVIDER, None)
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
     spark.createDataFrame([], seen.schema).write.parquet(f"{work}/state/batch_id=-1")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # A batch that is run again replaces its own folder.
         batch.write.mode("overwrite").parquet(f"{work}/state/batch_id={batch_id}")
 
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    for key, value in _STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = (seen.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", f"{work}/checkpoint").foreachBatch(store).start())
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
