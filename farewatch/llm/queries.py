@@ -1,14 +1,19 @@
 """The corpus operators applied to a folder of tables, each over its whole table.
 
-Every function takes the session and the folder that holds the input tables as
-``<table>.parquet``.
+Functions take the session and the folder that holds the input tables as
+``<table>.parquet``, or the one table they need.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from farewatch.llm import exact_dedup, mixing, quality, sentencepiece_codec, simhash
+from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, mixing, quality, sentencepiece_codec,
+                           simhash, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +70,40 @@ def sentencepiece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     back = sentencepiece_codec.decode(F.col("token_ids"), model)
     return rows.select("row.doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
                        (back == F.coalesce("row.text", F.lit(""))).alias("round_trip"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it comes back from web archives written from all pages."""
+    archives = warc.write_archives(_table(spark, folder, "pages"))
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).cast("long")
+    return warc.read_archives(spark, archives).select(
+        page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
+        F.col("payload_sha1").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"), "intact")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Length and digests of each formatted conversation, read back from its tokens."""
+    ranks = chat_format.read_ranks()
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = chat_format.vocabulary(ranks)
+        sha256 = lambda text: hashlib.sha256(text.encode("utf-8", "replace")).hexdigest()
+        for batch in batches:
+            found = []
+            for row in batch.itertuples():
+                said, learnt = chat_format.read_back(row.token_ids, row.loss_mask, words)
+                found.append((len(said), sha256("".join(f"{role}\n{text}\n" for role, text in said)),
+                              sum(map(len, learnt)), sha256("".join(learnt)), len(row.formatted)))
+            yield pd.DataFrame(found, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256",
+                                               "formatted_chars"]).assign(conv_id=batch["id"].to_numpy())
+
+    return chat_format.format_conversations(turns, ranks).mapInPandas(
+        digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+        "formatted_chars long")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near-duplicates of each vector, and the group it belongs to."""
+    found = embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
