@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, mixing, quality, sentencepiece_codec,
-                           simhash, warc)
+from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, html_extract, mixing, quality,
+                           sentencepiece_codec, simhash, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,9 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page."""
+    rows = _table(spark, folder, "pages").select("page_id", "url", html_extract.main_text(F.col("html")).alias("text"))
+    return rows.withColumn("n_chars", F.length("text").cast("long"))
