@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, html_extract, mixing, quality,
+from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, html_extract, mixing, quality, repeats,
                            sentencepiece_codec, simhash, warc)
 
 
@@ -113,3 +113,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each page."""
     rows = _table(spark, folder, "pages").select("page_id", "url", html_extract.main_text(F.col("html")).alias("text"))
     return rows.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long strings that occur elsewhere too."""
+    rows = repeats.without_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    return rows.select("row.doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
