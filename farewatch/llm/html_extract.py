@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, functions as F
 
 from farewatch.llm.html_blocks import Block, blocks_of
+from farewatch.llm.tables import small_batches
 
 _NAMES, _WORDS, _MEASURES = 512, 32, 5
 WIDTH = _NAMES + _WORDS + _MEASURES
@@ -229,6 +230,7 @@ def main_texts(pages: list[str | None], model: Labeller) -> list[str]:
 
 def main_text(html: Column, model: Labeller | None = None) -> Column:
     """Column with the main text of a column of pages; empty for null, empty and textless ones."""
+    small_batches()
     model = model or trained()
 
     @F.pandas_udf("string")

@@ -20,6 +20,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from farewatch.llm.tables import small_batches
+
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 _UPPER = np.isin(np.arange(256), list(range(65, 91)))
@@ -63,6 +65,8 @@ def statistics_of(text: str | None) -> np.ndarray:
 
 def text_statistics(text: Column) -> Column:
     """Column of :func:`statistics_of`."""
+    small_batches()
+
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(statistics_of)
@@ -148,6 +152,8 @@ def _solve(sums: np.ndarray, shrinkage: float) -> QualityModel:
 
 def quality_score(model: QualityModel, text: Column) -> Column:
     """Probability that a text is of good quality; null and empty texts get a score too."""
+    small_batches()
+
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         if texts.empty:

@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from farewatch.llm.tables import saved
+from farewatch.llm.tables import saved, small_batches
 
 #: Positions of a text worked on at once.
 _SEGMENT = 1 << 20
@@ -182,6 +182,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if length < 32:
         raise ValueError("strings of at least 32 bytes are needed")
+    small_batches()
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))

@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from farewatch.llm.tables import saved
+from farewatch.llm.tables import saved, small_batches
 
 SPACE = "▁"
 #: Characters in a chunk; longer documents are cut.
@@ -221,6 +221,8 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", chunk: int = C
     Null and empty texts have no tokens.  Characters outside the vocabulary
     become the model's byte pieces.  Repeated rows are encoded each.
     """
+    small_batches()
+
     @F.pandas_udf("array<int>")
     def short(texts: pd.Series) -> pd.Series:
         known = pieces_of(model)

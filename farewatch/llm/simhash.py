@@ -23,7 +23,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from farewatch.llm.tables import components, saved
+from farewatch.llm.tables import components, saved, small_batches
 
 BITS = 64
 _BLOCK = 1 << 16
@@ -56,6 +56,8 @@ def _bits(values: np.ndarray) -> np.ndarray:
 
 def fingerprint(text: Column, shingle: int = 3) -> Column:
     """Column of :func:`fingerprint_of`."""
+    small_batches()
+
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle) for t in texts], dtype="int64")

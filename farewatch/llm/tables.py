@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farewatch.config import new_work_dir
 
 
+#: Rows that a Python task gets at once.
+BATCH_ROWS = 1000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches() -> None:
+    """Hand rows with whole texts to Python in smaller batches from now on.
+
+    The session's usual 10,000 rows of long texts, with what is made of them,
+    take hundreds of megabytes in every worker.
+    """
+    conf = SparkSession.active().conf
+    if not 0 < int(conf.get(_BATCH)) <= BATCH_ROWS:
+        conf.set(_BATCH, BATCH_ROWS)
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` below the shared checkpoint folder and return it read back.
 

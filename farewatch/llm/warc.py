@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farewatch.config import new_work_dir
-from farewatch.llm.tables import saved
+from farewatch.llm.tables import saved, small_batches
 
 _READ = 1 << 16
 #: Compressed bytes after which a task begins its next archive.
@@ -65,6 +65,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, id_col: str = "p
     A task that is run again writes files of new names, and only those of the
     attempt that ended are returned.
     """
+    small_batches()
     spark = pages.sparkSession
     folder = folder or new_work_dir(spark, "archives")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
