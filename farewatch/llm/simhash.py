@@ -96,7 +96,9 @@ def probe_plan(together: np.ndarray, n: int, distance: int) -> list[tuple[list[i
     best, plan = np.inf, []
     share = np.diag(together) / max(n, 1)
     differ = 2 * share * (1 - share)
-    for count in range(2, distance + 2):
+    # With one group more than the distance all would be searched for equal bits
+    # alone: few keys, but short ones, whose candidates grow with the square of n.
+    for count in range(2, max(distance, 2) + 1):
         groups = _grouped(together, max(n, 1), count)
         # spent[u]: least cost of thresholds that use up u of distance + 1 units.
         spent: dict[int, tuple[float, list]] = {0: (0.0, [])}
