@@ -44,8 +44,11 @@ def parse(value: str | Column = "value") -> Column:
 def is_single_object(value: str | Column, variant: Column) -> Column:
     """True when the text is exactly one JSON object (surrounding blanks allowed)."""
     text = F.col(value) if isinstance(value, str) else value
+    # Each closing bracket is checked with and without a second element: a text
+    # that closes the array itself would hide whatever follows from one of them.
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT") & one_value,
+    then_more = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT") & one_value & then_more,
                       F.lit(False))
 
 

@@ -70,15 +70,16 @@ def subscriber_updates(subscriptions: DataFrame) -> DataFrame:
         members_until("user_catalog", F.col("position")).alias("users"))
 
 
-def approx_subscribers_by_route(subscriptions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null users per route key (HyperLogLog++).
+def approx_subscribers_by_route(subscriptions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null users per route key (HyperLogLog sketch).
 
     The sketch merges partially on every executor, so the cost stays flat on
-    unbounded history and on hot routes.
+    unbounded history and on hot routes.  Small sets are counted almost exactly.
     """
     return (subscriptions.select(route_key().alias("route_key"), "user")
             .groupBy("route_key")
-            .agg(F.approx_count_distinct("user", rsd).cast("double").alias("users_estimate")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)), F.lit(0))
+                 .cast("double").alias("users_estimate")))
 
 
 def subscriber_growth(subscriptions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -212,7 +214,8 @@ def records_validate(spark: SparkSession, folder: str, quarantine: bool = True,
     bad = validation.invalid_records(both)
     quarantine_dir = quarantine_dir or f"{new_work_dir(spark, 'records_validate')}/quarantine"
     bad.write.mode("overwrite").partitionBy("topic").parquet(quarantine_dir)
-    return (spark.read.parquet(quarantine_dir)
+    # With the schema given, a feed without invalid records reads back as no rows.
+    return (spark.read.schema(bad.schema).parquet(quarantine_dir)
             .select("topic", "topic_partition", "msg_offset", "msg_key", "value", "reason"))
 
 
@@ -288,15 +291,17 @@ def message_lag(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_from_offset(spark: SparkSession, folder: str, state_dir: str | None = None,
                        first_start=DEFAULT_FIRST_START) -> DataFrame:
     """Offer records from the log end as of the first start, resuming from
-    saved positions on later runs.  The positions are committed once the
-    rows are written, so a rerun on the same state yields nothing new."""
+    saved positions on later runs.  Returns the rows of this run only, so a
+    restart with nothing new returns none.  Positions are committed once the
+    rows are written; a run that stops before that is read again in full."""
     state_dir = state_dir or new_work_dir(spark, "ingest_from_offset")
-    rows = msg.ingest_from_offset(spark, read_table(spark, folder, "offer_messages"), state_dir,
-                                  first_start)
-    out = f"{state_dir}/rows"
-    rows.write.mode("append").parquet(out)
-    written = spark.read.parquet(out)
-    msg.commit_offsets(spark, written, state_dir)
+    messages = read_table(spark, folder, "offer_messages")
+    run, offsets = msg.start_positions(spark, messages, state_dir, first_start)
+    rows = msg.read_from_offsets(messages, offsets)
+    out = f"{state_dir}/rows/{run}-{uuid.uuid4().hex}"
+    rows.write.parquet(out)
+    written = spark.read.schema(rows.schema).parquet(out)
+    msg.commit_offsets(written, offsets, state_dir, run + 1)
     return written.select("topic_partition", "msg_offset", "msg_key", "value", "msg_ts",
                           "received_ts")
 

@@ -80,79 +80,76 @@ def message_lag(messages: DataFrame) -> DataFrame:
                  F.max("lag").alias("max_lag_s")))
 
 
+#: Saved positions; each run that ends adds a complete set under the next number.
+POSITIONS_SCHEMA = "topic_partition INT, start_offset BIGINT, run INT"
+
+
 def resolve_start_offsets(messages: DataFrame, start_time) -> DataFrame:
     """Per partition, the first offset received at or after ``start_time``.
 
     This is what a consumer configured to begin at the log end resolves on
-    its first start; partitions with nothing received since give no row.
+    its first start.  A partition with nothing received since starts after its
+    last record, so that later records are read.
     """
-    return (messages.where(F.col("received_ts") >= F.lit(start_time))
-            .groupBy("topic_partition")
-            .agg(F.min("msg_offset").alias("start_offset")))
+    since = F.when(F.col("received_ts") >= F.lit(start_time), F.col("msg_offset"))
+    return (messages.groupBy("topic_partition")
+            .agg(F.coalesce(F.min(since), F.max("msg_offset") + 1).alias("start_offset")))
 
 
 def read_from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset, each position once.
 
+    A partition without a start offset is new and read from its beginning.
     ``offsets`` has one row per partition, so the join is one-to-one per
     record; adaptive execution broadcasts it once its size is known.
     """
-    kept = messages.join(offsets, "topic_partition").where(
-        F.col("msg_offset") >= F.col("start_offset"))
+    kept = messages.join(offsets, "topic_partition", "left").where(
+        F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset")))
     return dedup_positions(kept.select(*MESSAGE_COLUMNS))
 
 
-def ingest_from_offset(spark: SparkSession, messages: DataFrame, state_dir: str,
-                       start_time) -> DataFrame:
-    """Read a dump from saved positions, skipping the backlog on a first start.
+def start_positions(spark: SparkSession, messages: DataFrame, state_dir: str,
+                    start_time) -> tuple[int, DataFrame]:
+    """Number of the latest saved positions, and the positions.
 
-    On the first run, the start offset of every partition is resolved once
-    from ``start_time`` and saved under ``state_dir``.  Later runs resume from
-    the committed end offsets, whatever ``start_time`` then is, so a restart
-    after a finished run yields no further rows.  Call :func:`commit_offsets`
-    with the returned rows once they have been processed.
+    On the first run they are resolved once from ``start_time`` and saved as
+    number 0; later runs resume from the latest, whatever ``start_time`` is.
     """
-    committed = f"{state_dir}/committed"
-    saved = f"{state_dir}/start"
-    fs_has = _path_exists(spark, committed)
-    if fs_has:
-        offsets = spark.read.parquet(committed)
-    else:
-        if not _path_exists(spark, saved):
-            resolve_start_offsets(messages, start_time).write.mode("overwrite").parquet(saved)
-        offsets = spark.read.parquet(saved)
-    return read_from_offsets(messages, offsets)
+    latest = _latest_run(spark, state_dir)
+    if latest is None:
+        latest = 0
+        _save_positions(resolve_start_offsets(messages, start_time), state_dir, latest)
+    positions = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{state_dir}/positions")
+    return latest, positions.where((F.col("run") == latest) & F.col("topic_partition").isNotNull()).drop("run")
 
 
-def commit_offsets(spark: SparkSession, rows: DataFrame, state_dir: str) -> None:
-    """Save the next offset of every partition after ``rows`` as the resume point.
+def commit_offsets(rows: DataFrame, offsets: DataFrame, state_dir: str, run: int) -> None:
+    """Save the next offset of every partition after ``rows`` as positions number ``run``.
 
     Partitions without new rows keep their previous position.
     """
-    committed = f"{state_dir}/committed"
-    previous = (spark.read.parquet(committed) if _path_exists(spark, committed)
-                else spark.read.parquet(f"{state_dir}/start"))
     ends = rows.groupBy("topic_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
-    merged = (previous.join(ends, "topic_partition", "full")
-              .select("topic_partition",
-                      F.greatest("start_offset", "next_offset").alias("start_offset")))
-    staging = f"{state_dir}/committing"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(committed)
+    merged = offsets.join(ends, "topic_partition", "full").select(
+        "topic_partition", F.greatest("start_offset", "next_offset").alias("start_offset"))
+    _save_positions(merged, state_dir, run)
 
 
-OFFSETS_SCHEMA = "topic_partition INT, start_offset BIGINT"
+def _save_positions(offsets: DataFrame, state_dir: str, run: int) -> None:
+    """Add one file, which appears whole or not at all; earlier positions stay as they are."""
+    # The row without a partition marks positions of a topic that is still empty.
+    mark = offsets.sparkSession.createDataFrame([(None, None)], "topic_partition INT, start_offset BIGINT")
+    (offsets.unionByName(mark).withColumn("run", F.lit(run)).coalesce(1)
+     .write.mode("append").parquet(f"{state_dir}/positions"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a saved offsets table exists at ``path``."""
+def _latest_run(spark: SparkSession, state_dir: str) -> int | None:
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.schema(OFFSETS_SCHEMA).parquet(path).limit(0).collect()
+        saved = spark.read.schema(POSITIONS_SCHEMA).parquet(f"{state_dir}/positions")
+        return saved.agg(F.max("run")).first()[0]
     except AnalysisException:
-        return False
-    return True
+        return None
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,

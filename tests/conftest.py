@@ -28,12 +28,10 @@ def spark():
     for key, value in conf.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
-    # Jobs keep their state under spark.checkpoint.dir; give the tests their
-    # own folder only when the environment names none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="farewatch-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        # It can't be set in a running session, so a new one starts with a folder of its own.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="farewatch-tests-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -114,6 +114,7 @@ FLIGHT_CASES = [
      "missing_key_field"),
     (VALID_FLIGHT + " trailing", "malformed"),
     (VALID_FLIGHT + VALID_FLIGHT, "malformed"),
+    *[(VALID_FLIGHT + end, "malformed") for end in ("]", "] trailing", "],[1", "]}")],
     ("[" + VALID_FLIGHT + "]", "malformed"),
     ("null", "malformed"),
     ('{"airline":"DELTA","src":"LONDON","dest":"PARIS","date":"2024-01-05","price":150.5}',
@@ -135,5 +136,6 @@ REQUEST_CASES = [
     ('{"user":"u1","src":"LONDON","dest":null,"date":"2024-01-05"}', "missing_key_field"),
     ('{"user":"u1","src":"LONDON","dest":"PARIS","date":"01/05/2024"}', "malformed"),
     ('{"user":"u1","src":"Paris","dest":"LONDON","date":"2024-01-05"}', "unknown_enum"),
+    ('{"user":"u1","src":"LONDON","dest":"PARIS","date":"2024-01-05"}] trailing', "malformed"),
     (None, "null_value"),
 ]

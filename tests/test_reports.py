@@ -1,6 +1,7 @@
 """Reports checked against plain-Python recomputation on a small folder."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
@@ -91,7 +92,44 @@ def test_ingest_from_offset_resumes(spark, folder, scratch):
     assert first.count() == len(want)
     # A restart after the finished run resumes at the saved offsets: nothing new.
     again = jobs.ingest_from_offset(spark, folder, state_dir=f"{scratch}/s")
-    assert again.count() == len(want)
+    assert again.count() == 0
+
+
+def test_ingest_reads_idle_and_new_partitions(spark, scratch):
+    """Partitions idle since the first start, or first seen later, lose no record."""
+    start = jobs.DEFAULT_FIRST_START
+    early, late = start - timedelta(hours=1), start + timedelta(hours=1)
+
+    def run(name, rows):
+        # Made-up records of an offer topic.
+        spark.createDataFrame([(None, "{}", p, o, t, t) for p, o, t in rows],
+                              "msg_key STRING, value STRING, topic_partition INT, msg_offset BIGINT, "
+                              "msg_ts TIMESTAMP, received_ts TIMESTAMP").write.parquet(f"{scratch}/{name}/offer_messages.parquet")
+        found = jobs.ingest_from_offset(spark, f"{scratch}/{name}", state_dir=f"{scratch}/state")
+        return sorted((r.topic_partition, r.msg_offset) for r in found.collect())
+
+    old = [(0, 5, early), (1, 7, early), (1, 8, late)]
+    assert run("first", old) == [(1, 8)]
+    new = old + [(0, 6, late), (1, 9, late), (2, 3, early)]
+    assert run("second", new) == [(0, 6), (1, 9), (2, 3)]
+    assert run("third", new) == []
+
+
+def test_ingest_after_a_stop_before_the_commit(spark, folder, scratch, monkeypatch):
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs.msg, "commit_offsets", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.ingest_from_offset(spark, folder, state_dir=f"{scratch}/s")
+    rows = jobs.ingest_from_offset(spark, folder, state_dir=f"{scratch}/s")
+    assert rows.count() == rows.select("topic_partition", "msg_offset").distinct().count() > 0
+
+
+def test_user_estimates_are_close_on_every_route(spark, root):
+    """Within 5% for each route at the largest size, where small sets could collide."""
+    exact = {r.route_key: r.users for r in jobs.subscribers_by_route(spark, f"{root}/sf0.1").selectExpr(
+        "route_key", "size(filter(users, u -> u IS NOT NULL)) AS users").collect()}
+    for r in jobs.approx_subscribers_by_route(spark, f"{root}/sf0.1").collect():
+        assert abs(r.users_estimate - exact.get(r.route_key, 0)) <= 0.05 * exact.get(r.route_key, 0)
 
 
 def test_alert_archive_reports(spark, folder):

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from farewatch.operators import reports, validation
+from farewatch.plans import jobs
 from farewatch.sources import publish
 from tests.fixtures import FLIGHT_CASES, REQUEST_CASES, at, code_lists, secs
 
@@ -166,3 +167,13 @@ def test_kafka_records_map_to_the_dump_layout(spark):
     reasons = {r.msg_offset: r.reason for r in validation.classify(
         from_kafka_records(raw), "flights", cities, airlines).collect()}
     assert reasons == {41: None, 42: "null_value"}
+
+
+def test_a_feed_without_invalid_records(spark, scratch):
+    """Clean topics give no rows, and don't fail."""
+    cities, airlines = code_lists(spark)
+    tables = {"cities": cities, "airlines": airlines, "offer_messages": _messages(spark, [FLIGHT_CASES[0][0]]),
+              "subscription_messages": _messages(spark, [REQUEST_CASES[0][0]])}
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.records_validate(spark, scratch).collect() == []
