@@ -173,13 +173,8 @@ def _split(batches: Iterator[pd.DataFrame], model: bytes, size: int) -> Iterator
 
 def _matrices(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = []
-        for row in batch.itertuples():
-            if row.clean_start and row.clean_end:
-                found.append(np.ones((1, 1), bool))
-            else:
-                found.append(Chunk(row.text, row.start, row.end, row.clean_start, row.clean_end,
-                                   pieces_of(model)).matrix())
+        found = [Chunk(row.text, row.start, row.end, row.clean_start, row.clean_end, pieces_of(model)).matrix()
+                 for row in batch.itertuples()]
         yield pd.DataFrame({"key": batch["key"], "number": batch["number"], "entries": [len(m) for m in found],
                             "matrix": [np.packbits(m).tobytes() for m in found],
                             "exits": [m.shape[1] for m in found]})
@@ -236,12 +231,16 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", chunk: int = C
         lambda batches: _split(batches, model, chunk), "key long, number int, text string, start int, end int, "
         "clean_start boolean, clean_end boolean"), "giant-chunks")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = parts.repartition(tasks, "key", "number")
-    states = (parts.mapInPandas(lambda batches: _matrices(batches, model),
-                                "key long, number int, entries int, matrix binary, exits int")
+    # Only chunks inside giant words depend on others; the rest need no shuffle.
+    alone = F.col("clean_start") & F.col("clean_end")
+    open_parts = parts.where(~alone).repartition(tasks, "key", "number")
+    states = (open_parts.mapInPandas(lambda batches: _matrices(batches, model),
+                                     "key long, number int, entries int, matrix binary, exits int")
               .groupBy("key").applyInPandas(_joined, "key long, number int, entry int, leaving int"))
-    ids = (parts.join(states, ["key", "number"])
-           .mapInPandas(lambda batches: _traced(batches, model), "key long, number int, ids array<int>")
+    traced = "key long, number int, ids array<int>"
+    ids = (parts.where(alone).mapInPandas(lambda batches: _traced(batches, model), traced)
+           .union(open_parts.join(states, ["key", "number"])
+                  .mapInPandas(lambda batches: _traced(batches, model), traced))
            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("c"))
            .select("key", F.flatten("c.ids").alias("token_ids")))
     return rows.where(~giant).withColumn("token_ids", short(text)).union(
