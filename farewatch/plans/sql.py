@@ -503,3 +503,10 @@ SELECT route_key AS msg_key, window_start, emit_ts,
        to_json({{'users': users, 'flights': flights}})::VARCHAR AS value
 FROM alerts
 """
+
+# The subscriber, window and alert tables together, one row per store and key.
+STORE_COMPACTION = f"""
+SELECT 'subscribers' AS store, * FROM ({SUBSCRIBERS_LIVE})
+UNION ALL BY NAME SELECT 'windows' AS store, * FROM ({FLIGHT_WINDOWS_LIVE})
+UNION ALL BY NAME SELECT 'alerts' AS store, * FROM ({ALERTS_UPSERT})
+"""
