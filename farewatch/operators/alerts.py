@@ -10,10 +10,11 @@ updates with subscriptions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.config import TICK_SECONDS, WINDOW_SECONDS
+from farewatch.functions.keys import tick_end
 from farewatch.functions.sets import members_until
 from farewatch.operators import offers as offer_ops
 from farewatch.operators import subscribers as sub_ops
@@ -23,25 +24,20 @@ ALERT_COLUMNS = ["route_key", "window_start", "emit_ts", "users", "flights"]
 
 
 def attach_users(rows: DataFrame, user_catalog: DataFrame, bound: Column,
-                 keep_empty: bool = False, spread_by: list[str] | None = None,
-                 counts: DataFrame | None = None,
+                 spread_by: list[str] | None = None, counts: DataFrame | None = None,
                  entries_per_split: int | None = None) -> DataFrame:
     """Add ``users``: the route key's users whose first arrival is before ``bound``.
 
-    Without ``keep_empty`` (the inner join of the dataflow) rows without any
-    such user are dropped.  With it, they stay with an empty ``users``.
+    Rows without any such user are dropped.
     ``spread_by`` names row columns that spread a route with a large
     audience over several tasks (default: window start and emit time);
     ``counts`` are the rows per route key, when the caller has them.
     """
-    how = "left" if keep_empty else "inner"
     joined = lookup_join(rows, user_catalog, ["route_key"],
                          spread_by or ["window_start", "emit_ts"], F.size("user_catalog"), counts,
-                         how, entries_per_split)
-    users = members_until(F.coalesce("user_catalog", F.array().cast(
-        user_catalog.schema["user_catalog"].dataType)), bound, strict=True)
-    out = joined.withColumn("users", users).drop("user_catalog")
-    return out if keep_empty else out.where(F.size("users") > 0)
+                         "inner", entries_per_split)
+    users = members_until("user_catalog", bound, strict=True)
+    return joined.withColumn("users", users).drop("user_catalog").where(F.size("users") > 0)
 
 
 def update_counts(keyed_offers: DataFrame) -> DataFrame:
@@ -73,18 +69,41 @@ def price_alerts(offers: DataFrame, subscriptions: DataFrame,
     return alerts_from_keyed(keyed, subscriptions)
 
 
+def update_sizes(offers: DataFrame, subscriptions: DataFrame,
+                 window_seconds: int = WINDOW_SECONDS,
+                 tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Numbers of ``users`` and ``flights`` of every coalesced update, without building either.
+
+    Both sets only grow, so their sizes are running totals of new members per
+    tick.  An update with no users yet sends no alert.
+    """
+    keyed = offer_ops.key_offers(offers, window_seconds, tick_seconds)
+    group = offer_ops.GROUP
+    new_flights = keyed.groupBy(*group, "flight").agg(F.min("emit_ts").alias("emit_ts")).select(
+        *group, "emit_ts", F.lit(1).alias("n"))
+    ticks = keyed.select(*group, "emit_ts").distinct().withColumn("n", F.lit(0))
+    updates = _running_total(new_flights.unionByName(ticks), group, "flights")
+
+    new_users = sub_ops.subscriber_pairs(subscriptions).select(
+        "route_key", tick_end("first_arrival", tick_seconds).alias("emit_ts"), F.lit(1).alias("n"))
+    moments = updates.select("route_key", "emit_ts").distinct().withColumn("n", F.lit(0))
+    audience = _running_total(new_users.unionByName(moments), ["route_key"], "users")
+    return updates.join(audience, ["route_key", "emit_ts"]).select(*group, "emit_ts", "users", "flights")
+
+
+def _running_total(rows: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Sum of ``n`` up to each ``emit_ts`` of a group; one row per tick is ordered."""
+    so_far = Window.partitionBy(*group).orderBy("emit_ts").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.groupBy(*group, "emit_ts").agg(F.sum("n").alias("n"))
+            .select(*group, "emit_ts", F.sum("n").over(so_far).alias(name)))
+
+
 def dropped_updates(offers: DataFrame, subscriptions: DataFrame,
                     window_seconds: int = WINDOW_SECONDS,
                     tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """Updates the inner join drops because no one had subscribed yet."""
-    keyed = offer_ops.key_offers(offers, window_seconds, tick_seconds)
-    updates = offer_ops.coalesced_updates(keyed)
-    catalog = sub_ops.subscriber_catalog(sub_ops.subscriber_pairs(subscriptions))
-    return (attach_users(updates, catalog, F.col("emit_ts"), keep_empty=True,
-                         counts=update_counts(keyed))
-            .where(F.size("users") == 0)
-            .select("route_key", "window_start", "emit_ts",
-                    F.size("flights").cast("bigint").alias("flight_count")))
+    return (update_sizes(offers, subscriptions, window_seconds, tick_seconds).where("users = 0")
+            .select("route_key", "window_start", "emit_ts", F.col("flights").alias("flight_count")))
 
 
 def flights_join_subscribers(offers: DataFrame, subscriptions: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farewatch.config import new_work_dir
 from farewatch.functions.keys import route_key
 from farewatch.operators import alerts as alert_ops
-from farewatch.operators import lateness
+from farewatch.operators import fares, lateness
 from farewatch.operators import offers as offer_ops
 from farewatch.operators import reports
 from farewatch.operators import subscribers as sub_ops
@@ -40,6 +40,10 @@ def _alerts(spark, folder):
     return alert_ops.price_alerts(_offers(spark, folder), _subs(spark, folder))
 
 
+def _alert_sizes(spark, folder):
+    return alert_ops.update_sizes(_offers(spark, folder), _subs(spark, folder)).where("users > 0")
+
+
 # ------------------------------------------------------------------ keys and sets
 
 def route_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +153,23 @@ def late_offer_report(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_offer_report(_offers(spark, folder))
 
 
+# ------------------------------------------------------------------------- fares
+
+def current_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Current fare of every airline per route and travel date, marking the cheapest."""
+    return fares.current_fares(_offers(spark, folder))
+
+
+def fare_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers that undercut every earlier price of their route, with its subscribers."""
+    return fares.fare_drop_alerts(_offers(spark, folder), _subs(spark, folder))
+
+
+def alert_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from an offer's arrival to its alert, per route key and hour."""
+    return fares.alert_delivery_lag(_offers(spark, folder), _subs(spark, folder))
+
+
 # ----------------------------------------------------------------------- reports
 
 def user_notifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,17 +184,17 @@ def notifications_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_volume_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Alert and notification volume per route key, with the largest alert sizes."""
-    return reports.alert_volume_by_route(_alerts(spark, folder))
+    return reports.alert_volume_by_route(_alert_sizes(spark, folder))
 
 
 def top_routes_by_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty route keys causing the most notifications."""
-    return reports.top_routes_by_notifications(_alerts(spark, folder))
+    return reports.top_routes_by_notifications(_alert_sizes(spark, folder))
 
 
 def approx_alert_fanout_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and tail sizes of alerts, in users and in flights."""
-    return reports.approx_alert_fanout_quantiles(_alerts(spark, folder))
+    return reports.approx_alert_fanout_quantiles(_alert_sizes(spark, folder))
 
 
 def route_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,10 +205,7 @@ def route_demand(spark: SparkSession, folder: str) -> DataFrame:
 def updates_observe(spark: SparkSession, folder: str) -> DataFrame:
     """Per-tick counts of records, window updates and alerts."""
     offers, subs = _offers(spark, folder), _subs(spark, folder)
-    keyed = offer_ops.key_offers(offers)
-    updates = offer_ops.coalesced_updates(keyed)
-    alerts = alert_ops.alerts_from_keyed(keyed, subs)
-    return reports.updates_observe(offers, subs, updates, alerts)
+    return reports.updates_observe(offers, subs, alert_ops.update_sizes(offers, subs))
 
 
 # ---------------------------------------------------------------------- messages

@@ -510,3 +510,37 @@ SELECT 'subscribers' AS store, * FROM ({SUBSCRIBERS_LIVE})
 UNION ALL BY NAME SELECT 'windows' AS store, * FROM ({FLIGHT_WINDOWS_LIVE})
 UNION ALL BY NAME SELECT 'alerts' AS store, * FROM ({ALERTS_UPSERT})
 """
+
+# Latest price per route key and airline, and whether no airline's is lower.
+CURRENT_FARES = f"""
+WITH c AS (SELECT {_RK} AS route_key, airline, min(price) AS lowest_price,
+                  max({{'t': ts, 'a': arrival_ts, 'i': offer_id, 'p': price}}) AS o
+           FROM offers WHERE price IS NOT NULL GROUP BY ALL)
+SELECT route_key, airline, o.p AS price, o.t AS offer_ts, lowest_price,
+       o.p = min(o.p) OVER (PARTITION BY route_key) AS cheapest FROM c
+"""
+
+# Offers below all earlier prices of their route key, with earlier subscribers.
+FARE_DROP_ALERTS = f"""
+WITH {_PAIRS}, d AS (SELECT DISTINCT offer_id, {_RK} AS route_key, airline, price, arrival_ts
+                     FROM offers WHERE price IS NOT NULL),
+p AS (SELECT *, min(price) OVER (PARTITION BY route_key ORDER BY arrival_ts, offer_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_low FROM d)
+SELECT offer_id, p.route_key, airline, price, previous_low, arrival_ts,
+       list_sort(list(s.u), 'ASC', 'NULLS FIRST') AS users
+FROM p JOIN s ON s.route_key = p.route_key AND s.first_arrival < p.arrival_ts
+WHERE price < previous_low GROUP BY ALL
+"""
+
+# Delay from arrival to the earliest alert of the offer's window that left later.
+ALERT_DELIVERY_LAG = f"""
+WITH {_ALERTS}, d AS (SELECT DISTINCT offer_id, {_RK} AS route_key, arrival_ts,
+                             to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start FROM offers),
+p AS (SELECT offer_id, d.route_key, arrival_ts, min(epoch_us(emit_ts) - epoch_us(arrival_ts)) AS delay
+      FROM d JOIN alerts a ON a.route_key = d.route_key AND a.window_start = d.window_start
+                          AND a.emit_ts > d.arrival_ts GROUP BY ALL)
+SELECT route_key, {_HOUR.format(c="arrival_ts")} AS hour_start, count(*) AS offers,
+       sum(delay) / count(*) / 1e6 AS avg_delay_s, quantile_disc(delay, 0.95) / 1e6 AS p95_delay_s,
+       max(delay) / 1e6 AS max_delay_s
+FROM p GROUP BY ALL
+"""
