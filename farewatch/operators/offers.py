@@ -63,10 +63,12 @@ def flight_catalog(keyed: DataFrame, first: str = "emit_ts") -> DataFrame:
 
 def flights_by_window(offers: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Distinct offers per route key and tumbling window, with the offer count."""
-    keyed = key_offers(offers, window_seconds)
-    return keyed.groupBy(*GROUP).agg(
-        F.sort_array(F.collect_set("flight")).alias("flights"),
-        F.count_distinct("offer_id").alias("offer_count"),
+    # Copies go by id first; offers of equal payload are then counted before sets are built.
+    keyed = key_offers(offers, window_seconds).select("offer_id", *GROUP, "flight").distinct()
+    counted = keyed.groupBy(*GROUP, "flight").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy(*GROUP).agg(
+        F.sort_array(F.collect_list("flight")).alias("flights"),
+        F.sum("n").alias("offer_count"),
     ).select("route_key", "window_start",
              shift_seconds("window_start", window_seconds).alias("window_end"),
              "flights", "offer_count")
