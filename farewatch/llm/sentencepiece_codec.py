@@ -223,6 +223,8 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", chunk: int = C
         known = pieces_of(model)
         return pd.Series([np.array(encode_clean(normalised(t), known), np.int32) for t in texts], dtype=object)
 
+    # Spark would encode again for each further expression on the identifiers.
+    short = short.asNondeterministic()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.col(f"row.`{text_col}`")
     giant = F.coalesce(F.length(text) >= chunk, F.lit(False))
