@@ -160,15 +160,20 @@ def encode_clean(text: str, known: Pieces) -> list[int]:
 
 def _split(batches: Iterator[pd.DataFrame], model: bytes, size: int) -> Iterator[pd.DataFrame]:
     margin = pieces_of(model).longest
+    names = ["key", "number", "text", "start", "end", "clean_start", "clean_end"]
+    found: list[tuple] = []
     for batch in batches:
         for key, text in zip(batch["key"], batch["text"]):
             text, start, clean = normalised(text), 0, True
             for number, (end, clean_end) in enumerate(cuts(text, size)):
                 low = max(0, start - margin)
-                yield pd.DataFrame({"key": [key], "number": [number], "text": [text[low:end + margin]],
-                                    "start": [start - low], "end": [end - low],
-                                    "clean_start": [clean], "clean_end": [clean_end]})
+                found.append((key, number, text[low:end + margin], start - low, end - low, clean, clean_end))
                 start, clean = end, clean_end
+                if len(found) == 64:
+                    yield pd.DataFrame(found, columns=names)
+                    found = []
+    if found:
+        yield pd.DataFrame(found, columns=names)
 
 
 def _matrices(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFrame]:
