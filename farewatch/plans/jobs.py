@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.config import new_work_dir
+from farewatch.functions import codec
 from farewatch.functions.keys import route_key
 from farewatch.operators import alerts as alert_ops
 from farewatch.operators import fares, lateness
@@ -341,28 +342,48 @@ def alert_archive_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------------- publishing
 
-def _publish(spark, messages, job, target):
+def _publish(spark, messages, job, target, topic=None):
+    """Write messages to a folder, or to ``topic`` of the Kafka servers that ``target`` lists."""
+    if topic:
+        publish.write_messages(messages, target, fmt="kafka", topic=topic)
+        return messages
     target = target or f"{new_work_dir(spark, job)}/messages"
     publish.write_messages(messages, target)
     return spark.read.parquet(target)
 
 
-def flights_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Offers as JSON messages keyed by airline, written to ``target``."""
+def flights_publish(spark: SparkSession, folder: str, target: str | None = None,
+                    topic: str | None = None) -> DataFrame:
+    """Offers as JSON messages keyed by airline, written to the folder ``target`` or to ``topic``."""
     return _publish(spark, publish.offer_messages(_offers(spark, folder)), "flights_publish",
-                    target)
+                    target, topic)
 
 
-def requests_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Subscriptions as JSON messages keyed by user, written to ``target``."""
+def requests_publish(spark: SparkSession, folder: str, target: str | None = None,
+                     topic: str | None = None) -> DataFrame:
+    """Subscriptions as JSON messages keyed by user, written like offers."""
     return _publish(spark, publish.request_messages(_subs(spark, folder)), "requests_publish",
-                    target)
+                    target, topic)
 
 
-def alerts_publish(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Alerts as JSON messages keyed by route key, written to ``target``."""
+def alerts_publish(spark: SparkSession, folder: str, target: str | None = None,
+                   topic: str | None = None) -> DataFrame:
+    """Alerts as JSON messages keyed by route key, written like offers."""
     return _publish(spark, publish.alert_messages(_alerts(spark, folder)), "alerts_publish",
-                    target)
+                    target, topic)
+
+
+def hot_route_alert_split(spark: SparkSession, folder: str, target: str | None = None,
+                          topic: str | None = None, most_users: int = 100) -> DataFrame:
+    """Alerts as messages of at most ``most_users`` users, so none grows with a route's audience.
+
+    Returns the messages as a reader decodes them.
+    """
+    sent = _publish(spark, publish.alert_parts(_alerts(spark, folder), most_users),
+                    "hot_route_alert_split", target, topic)
+    value = F.from_json("value", f"users array<string>, flights array<{codec.FLIGHT_SCHEMA}>")
+    return sent.withColumn("value", value).select(
+        "msg_key", "window_start", "emit_ts", "part", "parts", "value.users", "value.flights")
 
 
 def price_alerts_from_messages(spark: SparkSession, folder: str, target: str | None = None,

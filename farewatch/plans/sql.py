@@ -487,6 +487,14 @@ SELECT route_key AS msg_key, window_start, emit_ts,
 FROM alerts
 """
 
+HOT_ROUTE_ALERT_SPLIT = f"""
+WITH {_ALERTS}, p AS (SELECT *, ((len(users) + 99) // 100)::INTEGER AS parts FROM alerts),
+n AS (SELECT *, unnest(range(1, parts + 1))::INTEGER AS part FROM p)
+SELECT route_key AS msg_key, window_start, emit_ts, part, parts,
+       users[(part - 1) * 100 + 1 : part * 100] AS users, flights
+FROM n
+"""
+
 
 # The whole job from dumps: valid messages become offers and subscriptions,
 # whose alerts are published keyed by route key.
