@@ -7,7 +7,9 @@ of inclusion, and the first ones are taken until the target is met.  Sources
 differ in their inclusion odds, so the sample has unequal probabilities and a
 fixed size.
 
-The cut in that order is found from sums over ranges of ranks, so only the one
+Documents that are large against the target are decided before the others, from
+the largest down, so that the rest can always fill what they leave.  The cut in
+the order of the others is found from sums over ranges of ranks, so only the one
 range that holds it is ever sorted, however large the source.
 """
 
@@ -21,6 +23,8 @@ from farewatch.llm.tables import saved
 
 #: Documents in one range of ranks, on average.
 RANGE_ROWS = 4096
+#: Part of its source's target above which a document is decided on its own.
+LARGE = 0.001
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -29,9 +33,9 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
-def _draw(identity: Column, seed: int) -> Column:
-    """Uniform number in (0, 1), the same in every run."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 12)
+def _draw(identity: Column, text: Column, seed: int) -> Column:
+    """Uniform number in (0, 1), the same in every run; texts tell rows of one id apart."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity, text), 12)
     return (bits.cast("double") + 0.5) / F.lit(2.0 ** 52)
 
 
@@ -57,6 +61,30 @@ def _targets(sizes: DataFrame, weights: tuple[float, ...], share: float, limit:
         F.least(F.col("most"), level * F.col("weight"))))
 
 
+def _decided(rows: pd.DataFrame) -> pd.DataFrame:
+    """Which large documents of a source are taken, and what the others have to fill.
+
+    Each is taken by the odds of what is still needed to all that is undecided,
+    unless the need could then no longer be met from the documents after it.
+    """
+    rows = rows.sort_values(["size", "draw"], ascending=False)
+    need, after = float(rows["need"].iloc[0]), int(rows["source_size"].iloc[0])
+    taken, left = [], []
+    for size, draw in zip(rows["size"].tolist(), rows["draw"].tolist()):
+        after -= size
+        fits, spare = size <= need, after >= need
+        if fits and spare:
+            take = draw * (after + size) < need
+        elif fits or spare:
+            take = fits
+        else:
+            take = size - need < need - after
+        (taken if take else left).append(draw)
+        need -= size * take
+    return pd.DataFrame({"place": [rows["place"].iloc[0]], "rest": [min(need, float(after))],
+                         "large_taken": [taken], "large_left": [left]})
+
+
 def _cut(rows: pd.DataFrame) -> pd.DataFrame:
     """Where the order is cut in the range that holds the end of a source's target.
 
@@ -83,8 +111,10 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     turn.  ``share`` is the size of the mix as a part of all words; no source,
     and so no document, is taken more than ``limit`` times.
     """
-    rows = saved(docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-                             _draw(F.col(id_col), seed).alias("draw")), "mixing-rows")
+    rows = docs.select(F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+                       _draw(F.col(id_col), F.col(text_col), seed).alias("draw"))
+    # Rows with one draw are taken together, so they count as one document.
+    rows = saved(rows.groupBy("source", "draw").agg(F.sum("size").alias("size")), "mixing-rows")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     copies = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     plan = (_targets(saved(sizes, "mixing-sizes"), weights, share, limit)
@@ -94,18 +124,26 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .withColumn("place", F.xxhash64(F.col("source").isNull(), F.col("source")))
             .select("source", "place", "source_size", "target", "whole", "chance", "need", "ranges"))
     plan = saved(plan, "mixing-targets")
-    ranked = (rows.join(plan.where("chance > 0").withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    open_plan = plan.where("chance > 0").withColumnRenamed("source", "s")
+    large = F.col("size") > F.col("target") * LARGE
+    decided = saved(rows.join(open_plan, F.col("source").eqNullSafe(F.col("s"))).where(large)
+                    .select("place", "size", "draw", "need", "source_size").groupBy("place")
+                    .applyInPandas(_decided, "place long, rest double, large_taken array<double>, "
+                                             "large_left array<double>"), "mixing-large")
+    rest = open_plan.join(decided.select("place", "rest"), "place", "left").withColumn("need", F.coalesce("rest", "need"))
+    ranked = (rows.join(rest, F.col("source").eqNullSafe(F.col("s"))).where(~large)
               .select("place", "size", "draw", "need", rank("draw", "chance").alias("rank"),
                       F.floor(F.col("draw") * F.col("ranges")).alias("range")))
     upto = Window.partitionBy("place").orderBy("range")
     ranges = (ranked.groupBy("place", "range").agg(F.sum("size").alias("words"), F.first("need").alias("need"))
               .withColumn("upto", F.sum("words").over(upto))
-              .where("upto >= need and upto - words < need or words = 0 and need = 0")
+              .where("upto >= need and upto - words < need")
               .groupBy("place").agg(F.min(F.struct("range", F.col("need") - F.col("upto") + F.col("words"))).alias("r"))
               .select("place", F.col("r.range").alias("range"), F.col("r.col2").alias("need")))
     cuts = (ranked.drop("need").join(saved(ranges, "mixing-ranges"), ["place", "range"])
             .groupBy("place").applyInPandas(_cut, "place long, last double, left_out double"))
-    return saved(plan.join(cuts, "place", "left").drop("place", "need", "ranges"), "mixing-plan")
+    return saved(plan.join(cuts, "place", "left").join(decided.drop("rest"), "place", "left")
+                 .drop("place", "need", "ranges"), "mixing-plan")
 
 
 def rank(draw: str, chance: str) -> Column:
@@ -114,24 +152,28 @@ def rank(draw: str, chance: str) -> Column:
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id",
-                source_col: str = "source", seed: int = 42) -> DataFrame:
+                source_col: str = "source", seed: int = 42, text_col: str = "text") -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, with its source's plan and its ``copies`` in the mix.
 
-    Rows that repeat an id share its fate.  Null ids are one id, a null source
-    is a source, and texts without words are taken like others and add nothing.
+    Rows that repeat both id and text share one fate, also where the id is null.
+    A null source is a source, and texts without words are taken like others and
+    add nothing.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    rows = rows.withColumn("draw", _draw(F.col(f"row.`{id_col}`"), seed))
+    rows = rows.withColumn("draw", _draw(F.col(f"row.`{id_col}`"), F.col(f"row.`{text_col}`"), seed))
     rows = rows.join(plan, F.col(f"row.`{source_col}`").eqNullSafe(F.col("source")))
     place = rank("draw", "chance")
-    chosen = (F.col("chance") > 0) & (place <= F.col("last")) & (place != F.col("left_out"))
+    among = lambda decided: F.coalesce(F.array_contains(decided, F.col("draw")), F.lit(False))
+    ahead = F.coalesce((place <= F.col("last")) & (place != F.col("left_out")), F.lit(False))
+    chosen = (F.col("chance") > 0) & (among("large_taken") | ahead & ~among("large_left"))
     return rows.select("row", "source_size", "target",
-                       (F.col("whole") + F.coalesce(chosen, F.lit(False)).cast("long")).alias("copies"))
+                       (F.col("whole") + chosen.cast("long")).alias("copies"))
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           source_col: str = "source") -> DataFrame:
     """The mix itself: rows of ``docs``, left out, once or repeated."""
-    rows = with_copies(docs, mixing_plan(docs, id_col, text_col, source_col), id_col, source_col)
+    rows = with_copies(docs, mixing_plan(docs, id_col, text_col, source_col), id_col, source_col,
+                       text_col=text_col)
     return (rows.where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farewatch.llm import mixing
 
@@ -57,6 +58,18 @@ def test_words_taken_meet_the_targets(spark):
         assert abs(taken[source] - target) <= max(3, 0.002 * target), source
 
 
+@pytest.mark.parametrize("giants, ids", [(1, True), (70, True), (1, False)])
+def test_giant_documents_do_not_miss_the_target(spark, giants, ids):
+    """Eight sources, each with a few long documents among short ones, with ids and without."""
+    words = [10] * 1000 + [10_000] * giants
+    rows = [(s * 2000 + i if ids else None, f"w{i} " * n, f"s{s}", None) for s in range(8) for i, n in enumerate(words)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    size = mixing.word_count(F.col("row.text"))
+    found = mixing.with_copies(docs, mixing.mixing_plan(docs, weights=(1,), share=0.6)).groupBy("row.source").agg(
+        F.sum(size * F.col("copies")).alias("taken"), F.max("target").alias("target")).collect()
+    assert len(found) == 8 and all(abs(r["taken"] - r["target"]) <= 10 for r in found)
+
+
 def test_reruns_agree_and_order_does_not_matter(spark):
     rows = made_up(400)
     copies = lambda rows: {r["doc_id"]: r["copies"] for r in result(spark, rows)}
