@@ -217,6 +217,17 @@ def linked(fps: DataFrame, distance: int = 3) -> DataFrame:
             .mapInPandas(partial(_verified, distance=distance), "a long, b long"))
 
 
+def _with_least(rows: DataFrame, distance: int) -> DataFrame:
+    """``rows`` with ``least``, the smallest ``key`` among all whose ``fp`` is linked to theirs."""
+    first = saved(rows.groupBy("fp").agg(F.min("key").alias("first")), "fingerprints")
+    roots = components(linked(first.select("fp"), distance))
+    owned = first.join(roots, first["fp"] == roots["node"], "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+    least = owned.groupBy("root").agg(F.min("first").alias("least"))
+    named = saved(owned.join(least, "root").select("fp", "least"), "near-groups")
+    return rows.join(named, "fp")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, distance: int = 3) -> DataFrame:
     """One row per document: ``id``, ``fp`` and ``component_id``, the smallest id it is linked to.
@@ -225,21 +236,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked like any other; null counts as empty.  A null id takes part but is
     never a component's id unless the component has no other.
     """
-    rows = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("fp")),
+    rows = saved(docs.select(F.col(id_col).alias("key"), fingerprint(F.col(text_col), shingle).alias("fp")),
                  "simhash")
-    first = saved(rows.groupBy("fp").agg(F.min("id").alias("first")), "fingerprints")
-    roots = components(linked(first.select("fp"), distance))
-    owned = first.join(roots, first["fp"] == roots["node"], "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root"))
-    least = owned.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = saved(owned.join(least, "root").select("fp", "component_id"), "near-groups")
-    return rows.join(named, "fp").select("id", "fp", "component_id")
+    return _with_least(rows, distance).select(F.col("key").alias("id"), "fp", F.col("least").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of near-duplicates."""
-    found = near_duplicates(docs, id_col, text_col, shingle, distance)
-    gone = found.where("id <> component_id or id is null and component_id is not null").select("id").distinct()
+    """The rows of ``docs`` with the smallest id of their group of near-duplicates.
+
+    Null ids come last.  Rows are told apart by id and text, so a document stays
+    when only another one of the same id, or without one, is a copy.  Rows that
+    repeat both are kept or left out together.
+    """
+    text_hash = lambda text: F.xxhash64(F.coalesce(text, F.lit("")))
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                   text_hash(F.col(text_col)).alias("text_hash"))
+    found = saved(docs.select(key.alias("key"), fingerprint(F.col(text_col), shingle).alias("fp")), "simhash")
+    gone = _with_least(found, distance).where(~F.col("key").eqNullSafe(F.col("least"))).select("key.*").distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return rows.join(gone, F.col(f"row.`{id_col}`").eqNullSafe(F.col("id")), "left_anti").select("row.*")
+    same = (F.col(f"row.`{id_col}`").eqNullSafe(F.col("id"))) & (text_hash(F.col(f"row.`{text_col}`")) == F.col("text_hash"))
+    return rows.join(gone, same, "left_anti").select("row.*")

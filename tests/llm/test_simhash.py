@@ -80,6 +80,15 @@ def test_documents(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_the_copy_is_left_out_where_ids_repeat_or_are_missing(spark):
+    rows = [(1, "a b c d"), (None, "A b c d"), (None, "a text of its own"), (2, "A B c d"), (2, "another one of its own"),
+            (None, "without any id"), (None, "Without any id")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].lower() for r in kept) == [
+        "a b c d", "a text of its own", "another one of its own", "without any id"]
+    assert (1, "a b c d") in kept
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1400)] + [(5000, 5000), (7, 3)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
