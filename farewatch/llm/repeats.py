@@ -27,10 +27,11 @@ from farewatch.llm.tables import saved, small_batches
 _SEGMENT = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
 _BASE = 0x9E3779B97F4A7C15
-#: Strings under one short rank that one task compares, on average.
+#: Stretches under one short rank that one task compares; strings of more are counted by Spark.
 _SHARE = 4096
 _ROW = "k1 long, k2 long, start long, count int, rank long, around long"
-_WINDOWS = "rank long, part int, k1 long, k2 long, start long, asked boolean, at array<int>, hashes array<long>"
+_WINDOWS = "rank long, k1 long, k2 long, start long, asked boolean, hashes array<long>"
+_FOUND = "k1 long, k2 long, start long, count int"
 
 
 @lru_cache(1)
@@ -108,18 +109,15 @@ def _samples(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
 
 
 def _windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Hashes of the strings in open stretches, dealt by hash where a rank is very common."""
-    names = ["rank", "part", "k1", "k2", "start", "asked", "at", "hashes"]
+    """Hashes of the strings in open stretches."""
+    names = ["rank", "k1", "k2", "start", "asked", "hashes"]
     for batch in batches:
         found, held = [], 0
         for row in batch.itertuples():
             data = _bytes(row.text)
-            for start, count, rank, parts, asked in zip(row.start, row.count_, row.rank, row.parts, row.asked):
+            for start, count, rank, asked in zip(row.start, row.count_, row.rank, row.asked):
                 hashes = Hashes(data[start:start + count + length - 1]).of(slice(0, count), length)
-                part = hashes % np.uint64(parts)
-                for p in np.unique(part) if parts > 1 else (0,):
-                    at = np.flatnonzero(part == p)
-                    found.append((rank, int(p), row.k1, row.k2, start, asked, at, hashes[at].view(np.int64)))
+                found.append((rank, row.k1, row.k2, start, asked, hashes.view(np.int64)))
                 held += count
             if held > 1 << 20:
                 yield pd.DataFrame(found, columns=names)
@@ -145,8 +143,8 @@ def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[
 
 def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Strings of open stretches that occur again under the same rank."""
-    for rows in _whole_groups(batches, ["rank", "part"]):
-        sizes = rows["at"].map(len).to_numpy()
+    for rows in _whole_groups(batches, ["rank"]):
+        sizes = rows["hashes"].map(len).to_numpy()
         rank, own = np.repeat(rows["rank"].to_numpy(), sizes), np.repeat(np.arange(len(rows)), sizes)
         hashes = np.concatenate(rows["hashes"].to_list())
         order = np.lexsort((hashes, rank))
@@ -155,11 +153,35 @@ def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         again[order[1:][same]] = again[order[:-1][same]] = True
         again &= np.repeat(rows["asked"].to_numpy(bool), sizes)
         if again.any():
-            place = (np.concatenate(rows["at"].to_list()) + np.repeat(rows["start"].to_numpy(), sizes))[again]
-            own = own[again]
-            first = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (np.diff(own) != 0)])
-            yield pd.DataFrame({"k1": rows["k1"].to_numpy()[own[first]], "k2": rows["k2"].to_numpy()[own[first]],
-                                "start": place[first], "count": np.diff(np.r_[first, len(place)])})
+            within = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            place, own = (within + np.repeat(rows["start"].to_numpy(), sizes))[again], own[again]
+            yield _runs(rows["k1"].to_numpy()[own], rows["k2"].to_numpy()[own], place)
+
+
+def _runs(k1: np.ndarray, k2: np.ndarray, place: np.ndarray) -> pd.DataFrame:
+    """Neighbouring places of one text, where they follow each other, as one stretch."""
+    first = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (k1[1:] != k1[:-1]) | (k2[1:] != k2[:-1])])
+    return pd.DataFrame({"k1": k1[first], "k2": k2[first], "start": place[first],
+                         "count": np.diff(np.r_[first, len(place)])})
+
+
+def _joined_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        if len(batch):
+            yield _runs(*(batch[name].to_numpy() for name in ("k1", "k2", "place")))
+
+
+def _counted(windows: DataFrame) -> DataFrame:
+    """As :func:`_settled`, for ranks so common that no task could hold all their strings.
+
+    Equal strings are counted before they are shuffled, and only those found
+    again are looked up in the stretches.
+    """
+    strings = windows.select("rank", "k1", "k2", "asked", "start", F.posexplode("hashes").alias("at", "hash"))
+    again = saved(strings.groupBy("rank", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+                  "repeated-strings")
+    return (strings.where("asked").join(again, ["rank", "hash"])
+            .select("k1", "k2", (F.col("start") + F.col("at")).alias("place")).mapInPandas(_joined_runs, _FOUND))
 
 
 def cut_out(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> tuple[bytes, list, list]:
@@ -195,18 +217,24 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ranks = (samples.groupBy("rank").agg(F.count("*").alias("n"), F.min("around").alias("low"),
                                          F.max("around").alias("high")).where("n > 1")
              .select("rank", (F.col("low") != F.col("high")).alias("open"),
-                     F.ceil(F.col("n") / _SHARE).cast("int").alias("parts")))
+                     (F.col("n") > _SHARE).alias("common")))
     again = saved(samples.join(saved(ranks, "repeated-ranks"), "rank"), "repeated-samples")
     # Of stretches with the same text around, one speaks for all.
     alike = (again.where("open").groupBy("rank", "around")
              .agg(F.count("*").alias("n"), F.min(F.struct("k1", "k2", "start")).alias("first")))
     marked = saved(again.where("open").join(saved(alike, "stretches"), ["rank", "around"]), "open-samples")
-    asked = (marked.where("n = 1 or first = struct(k1, k2, start)").groupBy("k1", "k2")
-             .agg(F.collect_set(F.struct("start", "count", "rank", "parts", (F.col("n") == 1).alias("asked"))).alias("s"))
-             .select("k1", "k2", "s.start", F.col("s.count").alias("count_"), "s.rank", "s.parts", "s.asked"))
-    settled = (texts.join(asked, ["k1", "k2"]).mapInPandas(partial(_windows, length=length), _WINDOWS)
-               .repartition(tasks, "rank", "part").sortWithinPartitions("rank", "part")
-               .mapInPandas(_settled, "k1 long, k2 long, start long, count int"))
+
+    def windows(stretches: DataFrame) -> DataFrame:
+        asked = (stretches.where("n = 1 or first = struct(k1, k2, start)").groupBy("k1", "k2")
+                 .agg(F.collect_set(F.struct("start", "count", "rank", (F.col("n") == 1).alias("asked"))).alias("s"))
+                 .select("k1", "k2", "s.start", F.col("s.count").alias("count_"), "s.rank", "s.asked"))
+        return texts.join(asked, ["k1", "k2"]).mapInPandas(partial(_windows, length=length), _WINDOWS)
+
+    settled = (windows(marked.where("not common")).repartition(tasks, "rank").sortWithinPartitions("rank")
+               .mapInPandas(_settled, _FOUND))
+    common = marked.where("common")
+    if not common.isEmpty():
+        settled = settled.union(_counted(windows(common)))
     found = (again.where("not open").select("k1", "k2", "start", "count")
              .union(marked.where("n > 1").select("k1", "k2", "start", "count")).union(settled)
              .groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "count")).alias("s"))

@@ -49,6 +49,28 @@ def test_matches_comparing_all_strings(spark, monkeypatch, seed, length, share):
         assert (bytes(r["kept"]), list(zip(r["starts"], r["counts"]))) == want[r["row"]["doc_id"]], r["row"]
 
 
+def test_no_task_gathers_the_strings_of_a_common_passage(spark, monkeypatch):
+    """Each text has its own surroundings, so its edges have to be compared one by one."""
+    settled = repeats._settled
+
+    def bounded(batches):
+        rows = list(batches)
+        for batch in rows:
+            if len(batch) and batch.groupby([c for c in batch if c in ("rank", "part")]).size().max() > 20:
+                raise MemoryError("too many stretches of one passage in one task")
+        yield from settled(iter(rows))
+
+    monkeypatch.setattr(repeats, "_SHARE", 20)
+    monkeypatch.setattr(repeats, "_settled", bounded)
+    draw = random.Random(5)
+    noise = lambda n: "".join(draw.choices("abcdefghijklmnop", k=n))
+    passage = noise(200)
+    rows = [(i, noise(50) + passage + noise(50), "x") for i in range(300)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, SCHEMA), length=64).collect()
+    want = expected(rows, 64)
+    assert all((bytes(r["kept"]), list(zip(r["starts"], r["counts"]))) == want[r["row"]["doc_id"]] for r in found)
+
+
 def test_long_texts_are_worked_on_in_segments(monkeypatch):
     monkeypatch.setattr(repeats, "_SEGMENT", 1000)
     data = np.random.default_rng(1).integers(0, 4, 5000).astype(np.uint8)
