@@ -30,6 +30,8 @@ from farewatch.llm.tables import saved, small_batches
 SPACE = "▁"
 #: Characters in a chunk; longer documents are cut.
 CHUNK = 1 << 14
+#: Chunks whose text or identifiers a task holds at once.
+HELD = 64
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -169,7 +171,7 @@ def _split(batches: Iterator[pd.DataFrame], model: bytes, size: int) -> Iterator
                 low = max(0, start - margin)
                 found.append((key, number, text[low:end + margin], start - low, end - low, clean, clean_end))
                 start, clean = end, clean_end
-                if len(found) == 64:
+                if len(found) == HELD:
                     yield pd.DataFrame(found, columns=names)
                     found = []
     if found:
@@ -185,34 +187,49 @@ def _matrices(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.Data
                             "exits": [m.shape[1] for m in found]})
 
 
+def cut_states(steps: list[np.ndarray]) -> list[int]:
+    """States at the ends of all steps, where the first entry and the last exit have one state.
+
+    Neighbouring matrices are multiplied pairwise until one is left.  On the way
+    back, the states at a product's two ends fix the one in its middle.
+    """
+    levels = [steps]
+    while len(levels[-1]) > 1:
+        last = levels[-1]
+        levels.append([a @ b for a, b in zip(last[::2], last[1::2])] + last[len(last) // 2 * 2:])
+    states = [0, 0]
+    for level in reversed(levels[:-1]):
+        finer = states[:1]
+        for i, leaving in enumerate(states[1:]):
+            if 2 * i + 1 < len(level):
+                finer.append(int(np.argmax(level[2 * i][finer[-1]] & level[2 * i + 1][:, leaving])))
+            finer.append(leaving)
+        states = finer
+    return states
+
+
 def _joined(rows: pd.DataFrame) -> pd.DataFrame:
-    """States at each cut of one document, from forward products and one pass back."""
+    """States at each cut of one document."""
     rows = rows.sort_values("number")
-    steps = [np.unpackbits(np.frombuffer(m, np.uint8), count=a * b).reshape(a, b).astype(bool)
-             for m, a, b in zip(rows["matrix"], rows["entries"], rows["exits"])]
-    ahead = [np.ones(1, bool)]
-    for step in steps:
-        ahead.append(ahead[-1] @ step)
-    state, states = 0, [0]
-    for step, before in zip(reversed(steps), reversed(ahead[:-1])):
-        state = int(np.argmax(before & step[:, state]))
-        states.append(state)
-    states.reverse()
+    states = cut_states([np.unpackbits(np.frombuffer(m, np.uint8), count=a * b).reshape(a, b).astype(bool)
+                         for m, a, b in zip(rows["matrix"], rows["entries"], rows["exits"])])
     return pd.DataFrame({"key": rows["key"], "number": rows["number"], "entry": states[:-1], "leaving": states[1:]})
 
 
-def _traced(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFrame]:
+def traced(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd.DataFrame]:
+    """Identifiers of each chunk, handed over before those of many chunks pile up."""
     known = pieces_of(model)
     for batch in batches:
-        found = []
-        for row in batch.itertuples():
-            if row.clean_start and row.clean_end:
-                found.append(encode_clean(row.text[row.start:row.end], known))
-            else:
-                found.append(Chunk(row.text, row.start, row.end, row.clean_start, row.clean_end,
-                                   known).trace(row.entry, row.leaving))
-        yield pd.DataFrame({"key": batch["key"], "number": batch["number"],
-                            "ids": [np.array(ids, np.int32) for ids in found]})
+        for low in range(0, len(batch), HELD):
+            part, found = batch.iloc[low:low + HELD], []
+            for row in part.itertuples():
+                if row.clean_start and row.clean_end:
+                    ids = encode_clean(row.text[row.start:row.end], known)
+                else:
+                    ids = Chunk(row.text, row.start, row.end, row.clean_start, row.clean_end,
+                                known).trace(row.entry, row.leaving)
+                found.append(np.array(ids, np.int32))
+            yield pd.DataFrame({"key": part["key"], "number": part["number"], "ids": found})
 
 
 def encode(docs: DataFrame, model: bytes, text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
@@ -244,10 +261,10 @@ def encode(docs: DataFrame, model: bytes, text_col: str = "text", chunk: int = C
     states = (open_parts.mapInPandas(lambda batches: _matrices(batches, model),
                                      "key long, number int, entries int, matrix binary, exits int")
               .groupBy("key").applyInPandas(_joined, "key long, number int, entry int, leaving int"))
-    traced = "key long, number int, ids array<int>"
-    ids = (parts.where(alone).mapInPandas(lambda batches: _traced(batches, model), traced)
+    traced_row = "key long, number int, ids array<int>"
+    ids = (parts.where(alone).mapInPandas(lambda batches: traced(batches, model), traced_row)
            .union(open_parts.join(states, ["key", "number"])
-                  .mapInPandas(lambda batches: _traced(batches, model), traced))
+                  .mapInPandas(lambda batches: traced(batches, model), traced_row))
            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).alias("c"))
            .select("key", F.flatten("c.ids").alias("token_ids")))
     return rows.where(~giant).withColumn("token_ids", short(text)).union(

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,5 +48,28 @@ def test_documents_match_the_library(spark, model):
             assert r["back"] == text.replace("▁", " ")
 
 
+def test_states_at_cuts_follow_every_matrix():
+    """Of made-up steps with a path through, the states found always step along set entries."""
+    draw = np.random.default_rng(5)
+    for n in (1, 2, 3, 5, 8, 13):
+        sizes = [1, *draw.integers(1, 6, n - 1), 1]
+        path = [int(draw.integers(0, size)) for size in sizes]
+        steps = [draw.random((a, b)) < 0.2 for a, b in zip(sizes, sizes[1:])]
+        for step, enter, leave in zip(steps, path, path[1:]):
+            step[enter, leave] = True
+        states = codec.cut_states(steps)
+        assert len(states) == n + 1
+        assert all(step[enter, leave] for step, enter, leave in zip(steps, states, states[1:]))
+
+
+def test_few_chunks_are_held_at_once(model):
+    chunks = pd.DataFrame({"key": 1, "number": range(1000), "text": "▁made▁up", "start": 0, "end": 8,
+                           "clean_start": True, "clean_end": True})
+    handed_over = list(codec.traced(iter([chunks]), model))
+    assert sum(map(len, handed_over)) == 1000
+    assert max(map(len, handed_over)) <= codec.HELD
+    assert all(ids.dtype == np.int32 for frame in handed_over for ids in frame["ids"])
+
+
 def test_empty_table(spark, model):
     assert codec.encode(spark.createDataFrame([], "text string"), model).count() == 0
