@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, html_extract, mixing, quality, repeats,
-                           sentencepiece_codec, simhash, warc)
+from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, html_extract, merkle, mixing, quality, repeats,
+                           sentencepiece_codec, simhash, suffix_trees, warc)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +121,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     return rows.select("row.doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def later_copies_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that were said earlier."""
+    rows = suffix_trees.without_repeated_passages(_table(spark, folder, "documents"))
+    removed = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    return rows.select("row.doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_check(docs: DataFrame) -> DataFrame:
+    """Manifest of all documents, and whether each still fits it with the text found later, ``text_now``."""
+    digest = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+    leaves = docs.select("doc_id", "source", digest("text").alias("leaf"), digest("text_now").alias("leaf_now"))
+    rows = merkle.manifest(leaves, digest_col="leaf")
+    return (rows.select("row.doc_id", "row.leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                        merkle.folded_root(F.col("row.leaf_now"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -21,74 +21,31 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from farewatch.llm import strings
+from farewatch.llm.strings import Hashes, runs, whole_groups
 from farewatch.llm.tables import saved, small_batches
 
-#: Positions of a text worked on at once.
-_SEGMENT = 1 << 20
-_PLACE = np.uint64((1 << 21) - 1)
-_BASE = 0x9E3779B97F4A7C15
-#: Stretches under one short rank that one task compares; strings of more are counted by Spark.
+#: Stretches under one short rank that one task compares; strings of more are dealt by their hashes.
 _SHARE = 4096
+#: Neighbouring stretches whose strings are counted together before they are dealt.
+_CHUNK = 2048
+#: Strings of common passages that one task compares, on average.
+_PART = 1 << 20
 _ROW = "k1 long, k2 long, start long, count int, rank long, around long"
 _WINDOWS = "rank long, k1 long, k2 long, start long, asked boolean, hashes array<long>"
+_STRINGS = "chunk long, part long, ranks array<long>, hashes array<long>"
 _FOUND = "k1 long, k2 long, start long, count int"
 
 
 @lru_cache(1)
-def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n, inverse = _SEGMENT + (1 << 12), pow(_BASE, -1, 1 << 64)
-    codes = np.random.default_rng(11).integers(1, 1 << 63, 256).astype(np.uint64)
-    up, down = (np.cumprod(np.r_[np.uint64(1), np.full(n, b, np.uint64)]) for b in (_BASE, inverse))
-    return codes, up, down
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(29))
-
-
-class Hashes:
-    """Hashes of all strings of a text by start and length, independent of where they lie."""
-
-    def __init__(self, data: np.ndarray):
-        codes, up, self.down = _powers()
-        self.sums = np.r_[np.uint64(0), np.cumsum(codes[data] * up[:len(data)])]
-
-    def of(self, starts: np.ndarray | slice, length: int) -> np.ndarray:
-        if isinstance(starts, slice):
-            ends = slice(starts.start + length, starts.stop + length)
-        else:
-            ends = starts + length
-        return _mixed((self.sums[ends] - self.sums[starts]) * self.down[starts])
-
-
-def _lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """Minimum of each ``width`` neighbours."""
-    blocks = np.pad(values, (0, -len(values) % width), constant_values=np.iinfo(np.uint64).max).reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:len(values) - width + 1], ahead[width - 1:len(values)])
+def _codes() -> np.ndarray:
+    return np.random.default_rng(11).integers(1, 1 << 63, 256).astype(np.uint64)
 
 
 def samples_of(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Stretches of string starts that share a sampled position.
-
-    Returns start, count, rank of the short string at the sample, and a hash of
-    all text that the stretch's strings cover.
-    """
-    short, gram = length // 4 + 1, min(8, length // 4 + 1)
-    width, n = length - short + 1, len(data) - length + 1
-    hashes = Hashes(data)
-    places = np.arange(n + width - 1, dtype=np.uint64)
-    order = hashes.of(slice(0, n + width - 1), gram) | _PLACE
-    # Of equal hashes the last is picked: its place makes the number smallest.
-    picked = (_PLACE - (_lowest(order - places, width) & _PLACE)).astype(np.int64)
-    starts = np.flatnonzero(np.r_[True, picked[1:] != picked[:-1]])
-    counts = np.diff(np.r_[starts, n])
-    sample = picked[starts]
-    around = _mixed(hashes.of(starts, length) ^ _mixed(hashes.of(starts + counts - 1, length) + np.uint64(1))
-                    ^ ((sample - starts) * 1024 + counts).astype(np.uint64) * np.uint64(_BASE))
-    return starts, counts, hashes.of(sample, short).view(np.int64), around.view(np.int64)
+    """Stretches of string starts in a text's bytes that share a sampled position."""
+    short = length // 4 + 1
+    return strings.sampled(Hashes(_codes()[data]), len(data) - length + 1, length, short, min(8, short))
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -100,8 +57,8 @@ def _samples(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
         found = []
         for k1, k2, text in zip(batch["k1"], batch["k2"], batch["text"]):
             data = _bytes(text)
-            for low in range(0, len(data) - length + 1, _SEGMENT):
-                start, count, rank, around = samples_of(data[low:low + _SEGMENT + length - 1], length)
+            for low in range(0, len(data) - length + 1, strings.SEGMENT):
+                start, count, rank, around = samples_of(data[low:low + strings.SEGMENT + length - 1], length)
                 found.append((np.full(len(start), k1), np.full(len(start), k2), start + low, count, rank, around))
         if found:
             names = ["k1", "k2", "start", "count", "rank", "around"]
@@ -116,7 +73,7 @@ def _windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
         for row in batch.itertuples():
             data = _bytes(row.text)
             for start, count, rank, asked in zip(row.start, row.count_, row.rank, row.asked):
-                hashes = Hashes(data[start:start + count + length - 1]).of(slice(0, count), length)
+                hashes = Hashes(_codes()[data[start:start + count + length - 1]]).of(slice(0, count), length)
                 found.append((rank, row.k1, row.k2, start, asked, hashes.view(np.int64)))
                 held += count
             if held > 1 << 20:
@@ -126,62 +83,90 @@ def _windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
             yield pd.DataFrame(found, columns=names)
 
 
-def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """The same sorted rows, cut only where the keys change."""
-    waiting: list[pd.DataFrame] = []
-    for batch in batches:
-        if batch.empty:
-            continue
-        start = int(np.argmax((batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()))
-        if start or (waiting and (waiting[0][keys].iloc[0] != batch[keys].iloc[0]).any()):
-            yield pd.concat([*waiting, batch.iloc[:start]])
-            waiting = []
-        waiting.append(batch.iloc[start:])
-    if waiting:
-        yield pd.concat(waiting)
+def _strings(rows: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """Rank and hash of each string in the stretches, with its stretch's row number and its place."""
+    sizes = rows["hashes"].map(len).to_numpy()
+    own = np.repeat(np.arange(len(rows)), sizes)
+    within = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = pd.DataFrame({"rank": rows["rank"].to_numpy()[own], "hash": np.concatenate(rows["hashes"].to_list())})
+    return found, own, within + rows["start"].to_numpy()[own]
+
+
+def _asked_runs(rows: pd.DataFrame, again: np.ndarray, own: np.ndarray, place: np.ndarray) -> pd.DataFrame:
+    again = again & rows["asked"].to_numpy(bool)[own]
+    return runs(rows["k1"].to_numpy()[own[again]], rows["k2"].to_numpy()[own[again]], place[again])
 
 
 def _settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Strings of open stretches that occur again under the same rank."""
-    for rows in _whole_groups(batches, ["rank"]):
-        sizes = rows["hashes"].map(len).to_numpy()
-        rank, own = np.repeat(rows["rank"].to_numpy(), sizes), np.repeat(np.arange(len(rows)), sizes)
-        hashes = np.concatenate(rows["hashes"].to_list())
-        order = np.lexsort((hashes, rank))
-        same = (hashes[order][1:] == hashes[order][:-1]) & (rank[order][1:] == rank[order][:-1])
-        again = np.zeros(len(hashes), bool)
+    for rows in whole_groups(batches, ["rank"]):
+        found, own, place = _strings(rows)
+        order = np.lexsort((found["hash"], found["rank"]))
+        rank, hashes = found["rank"].to_numpy()[order], found["hash"].to_numpy()[order]
+        same = (hashes[1:] == hashes[:-1]) & (rank[1:] == rank[:-1])
+        again = np.zeros(len(found), bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        again &= np.repeat(rows["asked"].to_numpy(bool), sizes)
         if again.any():
-            within = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            place, own = (within + np.repeat(rows["start"].to_numpy(), sizes))[again], own[again]
-            yield _runs(rows["k1"].to_numpy()[own], rows["k2"].to_numpy()[own], place)
+            yield _asked_runs(rows, again, own, place)
 
 
-def _runs(k1: np.ndarray, k2: np.ndarray, place: np.ndarray) -> pd.DataFrame:
-    """Neighbouring places of one text, where they follow each other, as one stretch."""
-    first = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (k1[1:] != k1[:-1]) | (k2[1:] != k2[:-1])])
-    return pd.DataFrame({"k1": k1[first], "k2": k2[first], "start": place[first],
-                         "count": np.diff(np.r_[first, len(place)])})
+def _packed(found: pd.DataFrame, key: str) -> pd.DataFrame:
+    """Strings as one row of arrays for each key."""
+    found = found.sort_values(key)
+    keys, first = np.unique(found[key], return_index=True)
+    ranks, hashes = (np.split(found[name].to_numpy(), first[1:]) for name in ("rank", "hash"))
+    return pd.DataFrame({key: keys, "ranks": ranks, "hashes": hashes})
 
 
-def _joined_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            yield _runs(*(batch[name].to_numpy() for name in ("k1", "k2", "place")))
+def _dealt(batches: Iterator[pd.DataFrame], parts: int) -> Iterator[pd.DataFrame]:
+    """Distinct strings of each chunk by part, those that it holds several times listed twice."""
+    for rows in whole_groups(batches, ["chunk"]):
+        for chunk, own_rows in rows.groupby("chunk"):
+            found = _strings(own_rows)[0]
+            twice = found[found.duplicated()].drop_duplicates()
+            found = pd.concat([found.drop_duplicates(), twice])
+            found["part"] = found["hash"] % parts
+            yield _packed(found, "part").assign(chunk=chunk)[["chunk", "part", "ranks", "hashes"]]
+
+
+def _listed(rows: pd.DataFrame) -> pd.DataFrame:
+    sizes = rows["hashes"].map(len).to_numpy()
+    return pd.DataFrame({"rank": np.concatenate(rows["ranks"].to_list()),
+                         "hash": np.concatenate(rows["hashes"].to_list()),
+                         "chunk": np.repeat(rows["chunk"].to_numpy(), sizes)})
+
+
+def _again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each chunk, the strings of a part that are listed more than once."""
+    for rows in whole_groups(batches, ["part"]):
+        found = _listed(rows)
+        found = found[found.duplicated(["rank", "hash"], keep=False)]
+        if len(found):
+            yield _packed(found, "chunk").assign(part=0)[["chunk", "part", "ranks", "hashes"]]
+
+
+def _looked_up(rows: pd.DataFrame, again: pd.DataFrame) -> pd.DataFrame:
+    """Stretches of a chunk's strings that are among the repeated ones."""
+    if rows.empty or again.empty:
+        return pd.DataFrame({name: [] for name in ("k1", "k2", "start", "count")})
+    found, own, place = _strings(rows)
+    known = _listed(again)[["rank", "hash"]].drop_duplicates().assign(again=True)
+    return _asked_runs(rows, found.merge(known, "left")["again"].notna().to_numpy(), own, place)
 
 
-def _counted(windows: DataFrame) -> DataFrame:
+def _counted(windows: DataFrame, length: int, tasks: int) -> DataFrame:
     """As :func:`_settled`, for ranks so common that no task could hold all their strings.
 
-    Equal strings are counted before they are shuffled, and only those found
-    again are looked up in the stretches.
+    Neighbouring stretches form chunks.  Each sends its distinct strings, dealt
+    by their hashes and packed in arrays, and gets back those found again; so
+    equal strings meet once for each chunk, and no row is made for a string.
     """
-    strings = windows.select("rank", "k1", "k2", "asked", "start", F.posexplode("hashes").alias("at", "hash"))
-    again = saved(strings.groupBy("rank", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
-                  "repeated-strings")
-    return (strings.where("asked").join(again, ["rank", "hash"])
-            .select("k1", "k2", (F.col("start") + F.col("at")).alias("place")).mapInPandas(_joined_runs, _FOUND))
+    chunk = F.floor(F.monotonically_increasing_id() / _CHUNK)
+    stretches = saved(windows.withColumn("chunk", chunk), "common-stretches")
+    parts = stretches.count() * length // _PART + 1
+    again = (stretches.mapInPandas(partial(_dealt, parts=parts), _STRINGS).repartition(tasks, "part")
+             .sortWithinPartitions("part").mapInPandas(_again, _STRINGS))
+    return stretches.groupBy("chunk").cogroup(again.groupBy("chunk")).applyInPandas(_looked_up, _FOUND)
 
 
 def cut_out(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> tuple[bytes, list, list]:
@@ -234,7 +219,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .mapInPandas(_settled, _FOUND))
     common = marked.where("common")
     if not common.isEmpty():
-        settled = settled.union(_counted(windows(common)))
+        settled = settled.union(_counted(windows(common), length, tasks))
     found = (again.where("not open").select("k1", "k2", "start", "count")
              .union(marked.where("n > 1").select("k1", "k2", "start", "count")).union(settled)
              .groupBy("k1", "k2").agg(F.collect_set(F.struct("start", "count")).alias("s"))

@@ -41,6 +41,8 @@ def expected(rows, length):
 @pytest.mark.parametrize("seed, length, share", [(1, 40, 4096), (2, 64, 4096), (3, 40, 3)])
 def test_matches_comparing_all_strings(spark, monkeypatch, seed, length, share):
     monkeypatch.setattr(repeats, "_SHARE", share)
+    monkeypatch.setattr(repeats, "_CHUNK", 16)
+    monkeypatch.setattr(repeats, "_PART", 1000)
     rows = made_up(seed)
     found = repeats.without_repeats(spark.createDataFrame(rows, SCHEMA), length=length).collect()
     assert len(found) == len(rows)
@@ -72,7 +74,7 @@ def test_no_task_gathers_the_strings_of_a_common_passage(spark, monkeypatch):
 
 
 def test_long_texts_are_worked_on_in_segments(monkeypatch):
-    monkeypatch.setattr(repeats, "_SEGMENT", 1000)
+    monkeypatch.setattr(repeats.strings, "SEGMENT", 1000)
     data = np.random.default_rng(1).integers(0, 4, 5000).astype(np.uint8)
     text = bytes(data + 97).decode()
     import pandas as pd
