@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farewatch.llm import (chat_format, embedding_dedup, exact_dedup, html_extract, merkle, mixing, quality, repeats,
-                           sentencepiece_codec, simhash, suffix_trees, warc)
+                           sentencepiece_codec, simhash, suffix_trees, warc, whitening)
+from farewatch.llm.tables import saved
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -130,6 +131,23 @@ def later_copies_removed(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("row.doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the four directions of largest variance, fitted over distinct vectors.
+
+    Entries are rounded down to 256ths first, so that sums over them are exact.
+    """
+    rows = whitening.usable(_table(spark, folder, "embeddings"), "embedding").select(
+        "vec_id", F.transform("embedding", lambda v: F.floor(v.cast("double") * 256)).alias("x"))
+    distinct = saved(rows.select("x").distinct(), "distinct-vectors")
+    model = whitening.fit(distinct, "x", count=4)
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    return (rows.select("vec_id", whitening.scaled_distance(model, F.col("x")).alias("deviation"),
+                        F.posexplode(whitening.whitened(model, F.col("x"))).alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(whitening.identity_error(model, distinct, "x")).alias("identity_error")))
+
+
 def manifest_check(docs: DataFrame) -> DataFrame:
     """Manifest of all documents, and whether each still fits it with the text found later, ``text_now``."""
     digest = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
