@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,8 @@ TICK_SECONDS = 10
 # Retention of window state: offers for windows that ended this long before
 # stream time are dropped.
 RETENTION_SECONDS = 24 * 3600
+# First start of a consumer when backfilling from a dump.
+DEFAULT_FIRST_START = dt.datetime(2025, 6, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -9,13 +9,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewatch.config import new_work_dir
+from farewatch.config import DEFAULT_FIRST_START, new_work_dir
 from farewatch.functions import codec
 from farewatch.functions.keys import route_key
 from farewatch.operators import alerts as alert_ops
 from farewatch.operators import fares, lateness
 from farewatch.operators import offers as offer_ops
-from farewatch.operators import reports
+from farewatch.operators import recipients, reports
 from farewatch.operators import subscribers as sub_ops
 from farewatch.operators import validation
 from farewatch.sources import messages as msg
@@ -23,8 +23,6 @@ from farewatch.sources import publish
 from farewatch.sources.tables import read_table
 
 UTC = dt.timezone.utc
-# First start of the offer consumer when backfilling from a dump.
-DEFAULT_FIRST_START = dt.datetime(2025, 6, 2, 12, 0, 0, tzinfo=UTC)
 # Moment of the default subscriber snapshot.
 DEFAULT_AS_OF = dt.datetime(2025, 6, 2, 12, 0, 0, tzinfo=UTC)
 
@@ -180,7 +178,12 @@ def user_notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 def notifications_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts, routes and first and last emit time per subscriber."""
-    return reports.notifications_per_user(_alerts(spark, folder))
+    return recipients.notifications_per_user(_offers(spark, folder), _subs(spark, folder))
+
+
+def user_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly digest per subscriber, of flights that they were not told of before."""
+    return recipients.user_digest(_offers(spark, folder), _subs(spark, folder))
 
 
 def alert_volume_by_route(spark: SparkSession, folder: str) -> DataFrame:

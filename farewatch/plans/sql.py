@@ -218,6 +218,15 @@ SELECT u AS user, count(*) AS alerts, count(DISTINCT route_key) AS routes,
 FROM n GROUP BY u
 """
 
+USER_DIGEST = f"""
+WITH {_ALERTS}, n AS (SELECT unnest(users) AS u, flights, emit_ts FROM alerts),
+told AS (
+    SELECT u, flight, min(emit_ts) AS t FROM (SELECT u, emit_ts, unnest(flights) AS flight FROM n) GROUP BY u, flight
+)
+SELECT u AS user, {_HOUR.format(c="t")} AS hour_start, {sorted_flights("list(flight)")} AS flights
+FROM told GROUP BY u, hour_start
+"""
+
 ALERT_VOLUME_BY_ROUTE = f"""
 WITH {_ALERTS}
 SELECT route_key, count(*) AS alerts, count(DISTINCT window_start) AS windows,
@@ -512,6 +521,37 @@ SELECT route_key AS msg_key, window_start, emit_ts,
 FROM alerts
 """
 
+# The same from the first start on: each partition of both topics is read from the
+# first record received then, and expired offers are dropped.
+ALERTS_FROM_FIRST_START = f"""
+WITH {_CLASSIFIED},
+starts AS (SELECT topic, topic_partition, min(msg_offset) AS start_offset FROM m
+           WHERE received_ts >= TIMESTAMPTZ '2025-06-02 12:00:00+00' GROUP BY ALL),
+v AS (SELECT r.* FROM r JOIN starts USING (topic, topic_partition)
+      WHERE msg_offset >= start_offset AND reason IS NULL),
+offers AS (SELECT airline_s AS airline, src_s AS src, dest_s AS dest, CAST(date_s AS DATE) AS date,
+                  CAST(price_s AS INTEGER) AS price, msg_ts AS ts, received_ts AS arrival_ts
+           FROM v WHERE topic = 'flights'),
+subscriptions AS (SELECT user_s AS user, src_s AS src, dest_s AS dest,
+                         CAST(date_s AS DATE) AS date, msg_ts AS ts, received_ts AS arrival_ts
+                  FROM v WHERE topic = 'requests')
+SELECT * FROM ({PRICE_ALERTS_RETAINED})
+"""
+
+# Records valid by the first code lists, or else by the revised ones.
+_RECLASSIFIED = _CLASSIFIED.replace("FROM cities)", "FROM cities_revised)").replace(
+    "FROM airlines)", "FROM airlines_revised)")
+QUARANTINE_REPLAY = f"""
+SELECT topic, topic_partition, msg_offset, CASE WHEN topic = 'flights' THEN airline_s END AS airline,
+       CASE WHEN topic = 'requests' THEN user_s END AS user, src_s AS src, dest_s AS dest,
+       CAST(date_s AS DATE) AS date, CASE WHEN topic = 'flights' THEN CAST(price_s AS INTEGER) END AS price,
+       msg_ts AS ts, received_ts AS arrival_ts, o.reason IS NOT NULL AS replayed
+FROM (WITH {_CLASSIFIED} SELECT * FROM r) o
+JOIN (WITH {_RECLASSIFIED} SELECT topic, topic_partition, msg_offset, reason AS later FROM r) n
+USING (topic, topic_partition, msg_offset)
+WHERE o.reason IS NULL OR n.later IS NULL
+"""
+
 # The subscriber, window and alert tables together, one row per store and key.
 STORE_COMPACTION = f"""
 SELECT 'subscribers' AS store, * FROM ({SUBSCRIBERS_LIVE})

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["offers", "subscriptions", "offer_messages", "subscription_messages",
-          "alert_messages", "cities", "airlines", "events"]
+          "alert_messages", "cities", "airlines", "cities_revised", "airlines_revised", "events"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
