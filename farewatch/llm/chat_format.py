@@ -115,9 +115,11 @@ def format_conversations(turns: DataFrame, ranks: bytes, id_col: str = "conv_id"
                                     "loss_mask": [m[1] for m in made], "formatted": [m[2] for m in made]})
 
     empty = lambda name: F.coalesce(F.col(name), F.lit(""))
-    rows = (turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), empty(role_col).alias("role"),
+    # Python gets ids as text: a null among whole numbers would turn them into floats.
+    rows = (turns.select(F.col(id_col).cast("string").alias("id"), F.col(turn_col).alias("turn"), empty(role_col).alias("role"),
                          empty(text_col).alias("text"))
             .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("t"))
             .select("id", F.col("t.role").alias("roles"), F.col("t.text").alias("texts")))
     kind = turns.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(formatted, f"id {kind}, token_ids array<int>, loss_mask array<tinyint>, formatted string")
+    made = rows.mapInPandas(formatted, "id string, token_ids array<int>, loss_mask array<tinyint>, formatted string")
+    return made.withColumn("id", F.col("id").cast(kind))

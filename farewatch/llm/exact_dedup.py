@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 
 from farewatch.config import new_work_dir
-from farewatch.llm.tables import saved
+from farewatch.llm.tables import one_row_each, saved
 
 _STATE = "spark.sql.streaming.stateStore."
 #: State on disk; without space set aside for each of many small stores.
@@ -111,9 +111,12 @@ def _run(seen: DataFrame, work: str) -> None:
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns."""
-    gone = deduplicate(docs, id_col, text_col).where("not kept").select("id", "digest")
+    """One row of ``docs`` for each text, that which :func:`deduplicate` keeps, with all its columns.
+
+    Where several rows repeat its id too, or none has an id, any one of them stays.
+    """
+    found = saved(deduplicate(docs, id_col, text_col).select("id", F.col("digest").alias("hash"), "kept"), "exact-copies")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.coalesce(F.col(f"row.`{text_col}`"), F.lit(""))
-    same = (F.col(f"row.`{id_col}`").eqNullSafe(F.col("id"))) & (sha256_digest(text) == F.col("digest"))
-    return rows.join(gone, same, "left_anti").select("row.*")
+    rows = rows.select("row", F.col(f"row.`{id_col}`").alias("id"), sha256_digest(text).alias("hash"))
+    return one_row_each(rows, found).select("row.*")

@@ -76,7 +76,7 @@ def sentencepiece_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as it comes back from web archives written from all pages."""
     archives = warc.write_archives(_table(spark, folder, "pages"))
-    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return warc.read_archives(spark, archives).select(
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
         F.col("payload_sha1").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"), "intact")
@@ -98,9 +98,10 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
             yield pd.DataFrame(found, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256",
                                                "formatted_chars"]).assign(conv_id=batch["id"].to_numpy())
 
-    return chat_format.format_conversations(turns, ranks).mapInPandas(
-        digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long")
+    rows = chat_format.format_conversations(turns, ranks).withColumn("id", F.col("id").cast("string"))
+    return rows.mapInPandas(
+        digests, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+        "formatted_chars long").withColumn("conv_id", F.col("conv_id").cast("long"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

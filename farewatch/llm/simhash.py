@@ -23,7 +23,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from farewatch.llm.tables import components, saved, small_batches
+from farewatch.llm.tables import components, one_row_each, saved, small_batches
 
 BITS = 64
 _BLOCK = 1 << 16
@@ -243,17 +243,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` with the smallest id of their group of near-duplicates.
+    """One row of ``docs`` for each group of near-duplicates, that with the smallest id.
 
     Null ids come last.  Rows are told apart by id and text, so a document stays
-    when only another one of the same id, or without one, is a copy.  Rows that
-    repeat both are kept or left out together.
+    when only another one of the same id, or without one, is a copy.  Of rows that
+    repeat both, any one stays.
     """
     text_hash = lambda text: F.xxhash64(F.coalesce(text, F.lit("")))
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
-                   text_hash(F.col(text_col)).alias("text_hash"))
+                   text_hash(F.col(text_col)).alias("hash"))
     found = saved(docs.select(key.alias("key"), fingerprint(F.col(text_col), shingle).alias("fp")), "simhash")
-    gone = _with_least(found, distance).where(~F.col("key").eqNullSafe(F.col("least"))).select("key.*").distinct()
+    found = saved(_with_least(found, distance).select("key.id", "key.hash", F.col("key").eqNullSafe(F.col("least")).alias("kept")),
+                  "near-copies")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    same = (F.col(f"row.`{id_col}`").eqNullSafe(F.col("id"))) & (text_hash(F.col(f"row.`{text_col}`")) == F.col("text_hash"))
-    return rows.join(gone, same, "left_anti").select("row.*")
+    rows = rows.select("row", F.col(f"row.`{id_col}`").alias("id"), text_hash(F.col(f"row.`{text_col}`")).alias("hash"))
+    return one_row_each(rows, found).select("row.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farewatch.config import new_work_dir
 
@@ -33,6 +33,25 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def one_row_each(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` that are ``kept``, and of rows that repeat ``id`` and ``hash`` only one.
+
+    ``found`` has these three columns for every row.  Repeats are rare, and only
+    they are gathered to pick one.
+    """
+    def same(keys: DataFrame) -> Column:
+        return rows["id"].eqNullSafe(keys["id"]) & (rows["hash"] == keys["hash"])
+
+    gone = found.where("not kept").select("id", "hash").distinct()
+    repeated = saved(found.where("kept").groupBy("id", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n"),
+                     "repeated-rows")
+    if repeated.isEmpty():
+        return rows.join(gone, same(gone), "left_anti")
+    others = repeated.unionByName(gone)
+    single = rows.join(others, same(others), "left_anti")
+    return single.unionByName(rows.join(repeated, same(repeated), "left_semi").dropDuplicates(["id", "hash"]))
+
+
 def _state(links: DataFrame) -> tuple:
     row = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     return tuple(row)
