@@ -496,6 +496,14 @@ SELECT route_key AS msg_key, window_start, emit_ts,
 FROM alerts
 """
 
+ALERTS_OUTBOX = f"""
+WITH {_ALERTS}
+SELECT route_key AS msg_key, window_start, emit_ts,
+       row_number() OVER (PARTITION BY route_key ORDER BY emit_ts, window_start) AS message_no,
+       to_json({{'users': users, 'flights': flights}})::VARCHAR AS value
+FROM alerts
+"""
+
 HOT_ROUTE_ALERT_SPLIT = f"""
 WITH {_ALERTS}, p AS (SELECT *, ((len(users) + 99) // 100)::INTEGER AS parts FROM alerts),
 n AS (SELECT *, unnest(range(1, parts + 1))::INTEGER AS part FROM p)
