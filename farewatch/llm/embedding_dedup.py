@@ -1,7 +1,8 @@
 """Embedding near-deduplication by cross-polytope hashing.
 
 A vector is rotated by random signs and fast Hadamard transforms; its hash is
-the axis it comes closest to.  Each table joins two such hashes to a bucket and
+the axis it comes closest to.  Each table joins such hashes to a bucket, more of
+them the more vectors there are, so that buckets don't grow with the table, and
 stores a vector in the buckets of its next-best axes too.  Vectors that share a
 bucket are compared by exact cosine, in matrix blocks, and a linked pair is
 counted in the first bucket its vectors share, so no list of pairs is built.
@@ -18,9 +19,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from farewatch.llm.tables import components, saved
 
-#: Hash tables, and buckets of each that hold a vector.  Of pairs with a cosine
-#: of 0.93 in 64 dimensions they miss about one in a hundred thousand.
+#: Fewest hash tables, and buckets of each that hold a vector.  Of pairs with a
+#: cosine of 0.93 in 64 dimensions fewer than one in ten thousand are missed up to
+#: a million vectors, and fewer than one in a thousand up to 80 million.
 TABLES, PROBES = 6, 4
+#: Buckets of a table for each vector.
+SPREAD = 3.2768
 #: Larger buckets are compared in blocks of this many vectors.
 BLOCK = 2048
 #: Pairs whose buckets are compared at once.
@@ -38,38 +42,49 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, n) / np.sqrt(n)
 
 
-def buckets_of(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES, seed: int = 42) -> np.ndarray:
-    """Buckets of each vector: an array of vectors by tables by probes."""
+def layout(count: int, size: int) -> tuple[list[int], int]:
+    """Axes of each hash that a bucket joins, and the number of tables, for ``count`` vectors.
+
+    The last hash uses only as many axes as are needed.  Finer buckets part more
+    pairs, which further tables make up for.
+    """
+    whole = int(np.log2(2 * size))
+    more = max(0, int(np.ceil(np.log2(SPREAD * max(count, 1)))) - 2 * whole)
+    full, rest = divmod(more, whole)
+    return [size] * (2 + full) + ([1 << (rest - 1)] if rest else []), TABLES + (more + 1) // 2
+
+
+def buckets_of(vectors: np.ndarray, count: int = 1, seed: int = 42) -> np.ndarray:
+    """Buckets of each vector among ``count``: an array of vectors by tables by probes."""
     size = 1 << max(1, int(np.ceil(np.log2(max(vectors.shape[1], 2)))))
     padded = np.zeros((len(vectors), size))
     padded[:, :vectors.shape[1]] = vectors
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, 2, 3, size))
-    found = np.empty((len(vectors), tables, probes), np.int32)
+    axes, tables = layout(count, size)
+    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (tables, len(axes), 3, size))
+    found = np.empty((len(vectors), tables, PROBES), np.int64)
     for table in range(tables):
-        axes, costs = [], []
-        for turn in signs[table]:
+        codes, costs = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1))
+        for turn, used in zip(signs[table], axes):
             rotated = padded
             for flips in turn:
                 rotated = hadamard(rotated * flips)
-            near = np.argsort(-np.abs(rotated), axis=1, kind="stable")[:, :probes]
-            value = np.take_along_axis(rotated, near, axis=1)
-            axes.append(2 * near + (value < 0))
-            costs.append(np.abs(value[:, :1]) - np.abs(value))
-        # The buckets whose two axes are together closest to the vector.
-        cost = (costs[0][:, :, None] + costs[1][:, None, :]).reshape(len(vectors), -1)
-        code = (axes[0][:, :, None] * 2 * size + axes[1][:, None, :]).reshape(len(vectors), -1)
-        best = np.argsort(cost, axis=1, kind="stable")[:, :probes]
-        codes = np.take_along_axis(code, best, axis=1)
-        # Vectors of few dimensions have fewer buckets than probes.
-        found[:, table] = np.pad(codes, ((0, 0), (0, probes - codes.shape[1])), constant_values=-1)
+            ways = np.concatenate([rotated[:, :used], -rotated[:, :used]], axis=1)
+            near = np.argsort(-ways, axis=1, kind="stable")[:, :PROBES]
+            value = np.take_along_axis(ways, near, axis=1)
+            # The buckets whose axes are together closest to the vector.
+            costs = (costs[:, :, None] + (value[:, :1] - value)[:, None, :]).reshape(len(vectors), -1)
+            codes = (codes[:, :, None] * 2 * used + near[:, None, :]).reshape(len(vectors), -1)
+            best = np.argsort(costs, axis=1, kind="stable")[:, :PROBES]
+            costs, codes = np.take_along_axis(costs, best, axis=1), np.take_along_axis(codes, best, axis=1)
+        found[:, table] = codes
     return found
 
 
-def _with_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_buckets(batches: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for _, rows in batch.groupby("space", sort=False):
             vectors = np.array(rows["vector"].tolist(), float)
-            codes = buckets_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+            codes = buckets_of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), count)
             yield rows.assign(codes=list(codes.reshape(len(rows), -1)))
 
 
@@ -78,8 +93,8 @@ def _first_shared(codes: np.ndarray, a: np.ndarray, b: np.ndarray, table: int, c
     first = np.ones(len(a), bool)
     for low in range(0, len(a), _PAIRS):
         own, other = codes[a[low:low + _PAIRS], :table + 1], codes[b[low:low + _PAIRS], :table + 1]
-        same = (own[:, :, :, None] == other[:, :, None, :]).any(axis=3) & (own >= 0)
-        lowest = np.where(same[:, table], own[:, table], np.iinfo(np.int32).max).min(axis=1)
+        same = (own[:, :, :, None] == other[:, :, None, :]).any(axis=3)
+        lowest = np.where(same[:, table], own[:, table], np.iinfo(np.int64).max).min(axis=1)
         first[low:low + _PAIRS] = ~same[:, :table].any(axis=(1, 2)) & (lowest == code)
     return first
 
@@ -94,7 +109,7 @@ def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
         near &= block[:, None] != block[None, :]
     a, b = np.nonzero(np.triu(near, 1))
     ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    codes = np.array(rows["codes"].tolist(), np.int32).reshape(len(rows), TABLES, PROBES)
+    codes = np.array(rows["codes"].tolist(), np.int64).reshape(len(rows), -1, PROBES)
     first = _first_shared(codes, a, b, int(rows["table"].iloc[0]), int(rows["code"].iloc[0]))
     links = np.zeros(len(rows), np.int64)
     np.add.at(links, a[first], copies[b[first]])
@@ -155,12 +170,15 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     usable = F.coalesce(F.col("usable") & F.col("id").isNotNull() & fine & F.exists(vector, lambda v: v != 0),
                         F.lit(False))
     rows = saved(rows.withColumn("usable", usable), "vectors")
+    most = (rows.where("usable").groupBy("space").agg(F.approx_count_distinct(F.xxhash64("vector")).alias("n"))
+            .agg(F.max("n")).first()[0] or 0)
     kinds = saved(rows.where("usable").groupBy("space", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                   .select("space", "id", "copies", "vector")
-                  .mapInPandas(_with_buckets, f"space string, id long, copies long, "
-                               f"vector {rows.schema['vector'].dataType.simpleString()}, codes array<int>"), "buckets")
-    placed = (kinds.select("*", F.posexplode("codes").alias("at", "code")).where("code >= 0")
-              .withColumn("table", F.floor(F.col("at") / PROBES).cast("int")).drop("at"))
+                  .mapInPandas(partial(_with_buckets, count=most), f"space string, id long, copies long, "
+                               f"vector {rows.schema['vector'].dataType.simpleString()}, codes array<long>"), "buckets")
+    placed = (kinds.select("*", F.posexplode("codes").alias("at", "code"))
+              .withColumn("table", F.floor(F.col("at") / PROBES).cast("int")).drop("at")
+              .withColumn("codes", F.slice("codes", 1, (F.col("table") + 1) * PROBES)))
     large = (placed.groupBy("space", "table", "code").count().where(F.col("count") > BLOCK)
              .withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count"))
     blocks = F.coalesce("blocks", F.lit(1))
