@@ -12,6 +12,7 @@ comments and footers around and inside an article.
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from functools import lru_cache
 from html import escape
 from zlib import crc32
@@ -28,6 +29,8 @@ WIDTH = _NAMES + _WORDS + _MEASURES
 HIDDEN = 12
 #: Pages labelled together; they are padded to the longest.
 _GROUP = 128
+#: Blocks of a page whose measures are held at once.
+_BLOCKS = 4096
 
 
 @lru_cache(1 << 16)
@@ -35,15 +38,23 @@ def _slot(name: str) -> int:
     return crc32(name.encode()) % _NAMES
 
 
+def _measures_of(blocks: list[Block]) -> np.ndarray:
+    """The part of each block's vector that doesn't come from the elements around it."""
+    rows = np.empty((len(blocks), _WORDS + _MEASURES), np.float32)
+    for row, block in zip(rows, blocks):
+        words = block.text.split()
+        hashed = np.fromiter((crc32(w.encode("utf-8", "replace")) % _WORDS for w in words), np.int64, len(words))
+        row[:_WORDS] = np.bincount(hashed, minlength=_WORDS) / len(words)
+        row[_WORDS:] = (1, np.log1p(len(words)) / 5, block.linked, block.text[-1] in ".!?:;", len(words) < 4)
+    return rows
+
+
 def vectors_of(blocks: list[Block]) -> np.ndarray:
     """One row per block."""
     rows = np.zeros((len(blocks), WIDTH), np.float32)
     for row, block in zip(rows, blocks):
         row[[_slot(name) for name in block.path]] = 1
-        words = block.text.split()
-        hashed = np.fromiter((crc32(w.encode("utf-8", "replace")) % _WORDS for w in words), np.int64, len(words))
-        row[_NAMES:_NAMES + _WORDS] = np.bincount(hashed, minlength=_WORDS) / len(words)
-        row[-_MEASURES:] = (1, np.log1p(len(words)) / 5, block.linked, block.text[-1] in ".!?:;", len(words) < 4)
+    rows[:, _NAMES:] = _measures_of(blocks)
     return rows
 
 
@@ -58,11 +69,31 @@ class Labeller:
 
     def forward(self, pages: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list]:
         """Log odds of each block (pages by blocks), and what the gradients need."""
-        count, longest, _ = pages.shape
+        kept: list = []
+        odds, states, there = self._read([pages @ into for into in self.weights["into"]], lengths, kept)
+        return odds, [states, kept, there]
+
+    def label(self, pages: list[list[Block]]) -> np.ndarray:
+        """Log odds as :meth:`forward` gives them, without a vector for each block or anything kept for gradients."""
+        lengths = np.array([len(blocks) for blocks in pages])
+        sums = np.zeros((2, len(pages), max(1, lengths.max()), 4 * HIDDEN), np.float32)
+        names, others = np.split(self.weights["into"], [_NAMES], axis=1)
+        for page, blocks in enumerate(pages):
+            for start in range(0, len(blocks), _BLOCKS):
+                some = blocks[start:start + _BLOCKS]
+                paths: dict[frozenset[str], int] = {}
+                path = [paths.setdefault(block.path, len(paths)) for block in some]
+                around = np.stack([names[:, list({_slot(name) for name in p})].sum(axis=1) for p in paths], axis=1)
+                sums[:, page, start:start + len(some)] = around[:, path] + _measures_of(some) @ others
+        return self._read(sums, lengths)[0]
+
+    def _read(self, sums_of: Sequence[np.ndarray], lengths: np.ndarray, kept: list | None = None
+              ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Read pages both ways, given what each block adds to the gates."""
+        count, longest, _ = sums_of[0].shape
         there = (np.arange(longest) < lengths[:, None]).astype(np.float32)[:, :, None]
-        states, kept = np.zeros((count, longest, 2 * HIDDEN), np.float32), []
-        for way in (0, 1):
-            into = pages @ self.weights["into"][way]
+        states = np.zeros((count, longest, 2 * HIDDEN), np.float32)
+        for way, into in enumerate(sums_of):
             hidden = cell = np.zeros((count, HIDDEN), np.float32)
             steps = range(longest) if way == 0 else range(longest - 1, -1, -1)
             for at in steps:
@@ -74,9 +105,10 @@ class Labeller:
                 cell = (forget * cell + entry * new) * there[:, at]
                 hidden = leave * np.tanh(cell)
                 states[:, at, way * HIDDEN:(way + 1) * HIDDEN] = hidden
-                kept.append((way, at, entry, forget, leave, new, before, last, cell))
+                if kept is not None:
+                    kept.append((way, at, entry, forget, leave, new, before, last, cell))
         odds = (states @ self.weights["out"])[:, :, 0] + self.weights["bias"]
-        return odds, [states, kept, there]
+        return odds, states, there
 
     def gradients(self, pages: np.ndarray, labels: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross entropy over all blocks."""
@@ -222,7 +254,7 @@ def main_texts(pages: list[str | None], model: Labeller) -> list[str]:
         longest = len(blocks[order[-1]])
         own = order[-max(1, min(_GROUP, 20_000 // longest)):]
         del order[-len(own):]
-        odds, _ = model.forward(*_padded([vectors_of(blocks[i]) for i in own]))
+        odds = model.label([blocks[i] for i in own])
         for i, row in zip(own, odds):
             found[i] = " ".join(block.text for block, value in zip(blocks[i], row) if value > 0)
     return found
