@@ -13,7 +13,7 @@ from farewatch.config import DEFAULT_FIRST_START, new_work_dir
 from farewatch.functions import codec
 from farewatch.functions.keys import route_key
 from farewatch.operators import alerts as alert_ops
-from farewatch.operators import fares, lateness
+from farewatch.operators import audiences, fares, lateness
 from farewatch.operators import offers as offer_ops
 from farewatch.operators import recipients, reports
 from farewatch.operators import subscribers as sub_ops
@@ -382,8 +382,8 @@ def hot_route_alert_split(spark: SparkSession, folder: str, target: str | None =
 
     Returns the messages as a reader decodes them.
     """
-    sent = _publish(spark, publish.alert_parts(_alerts(spark, folder), most_users),
-                    "hot_route_alert_split", target, topic)
+    parts = audiences.alerts_in_parts(_offers(spark, folder), _subs(spark, folder), most_users)
+    sent = _publish(spark, publish.part_messages(parts), "hot_route_alert_split", target, topic)
     value = F.from_json("value", f"users array<string>, flights array<{codec.FLIGHT_SCHEMA}>")
     return sent.withColumn("value", value).select(
         "msg_key", "window_start", "emit_ts", "part", "parts", "value.users", "value.flights")
