@@ -99,32 +99,34 @@ def _first_shared(codes: np.ndarray, a: np.ndarray, b: np.ndarray, table: int, c
     return first
 
 
-def _compare(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links of one bucket, or between two blocks of it: counts, and a label that linked vectors share."""
-    vectors = np.array(rows["vector"].tolist(), float)
+def _compare(rows: dict[str, np.ndarray], threshold: float) -> tuple[np.ndarray, ...] | None:
+    """Links of one bucket, or between two blocks of it: ids, a root that linked vectors share, and counts."""
+    vectors = np.stack(rows["vector"]).astype(float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     near = vectors @ vectors.T >= threshold
-    block = rows["block"].to_numpy()
-    if rows["low"].iloc[0] != rows["high"].iloc[0]:
+    block = rows["block"]
+    if rows["low"][0] != rows["high"][0]:
         near &= block[:, None] != block[None, :]
     a, b = np.nonzero(np.triu(near, 1))
-    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    codes = np.array(rows["codes"].tolist(), np.int64).reshape(len(rows), -1, PROBES)
-    first = _first_shared(codes, a, b, int(rows["table"].iloc[0]), int(rows["code"].iloc[0]))
-    links = np.zeros(len(rows), np.int64)
+    if not len(a):
+        return None
+    ids, copies = rows["id"], rows["copies"]
+    codes = np.stack(rows["codes"]).reshape(len(ids), -1, PROBES)
+    first = _first_shared(codes, a, b, int(rows["table"][0]), int(rows["code"][0]))
+    links = np.zeros(len(ids), np.int64)
     np.add.at(links, a[first], copies[b[first]])
     np.add.at(links, b[first], copies[a[first]])
-    label = np.arange(len(rows))
-    while len(a):
+    label = np.arange(len(ids))
+    while True:
         before = label.copy()
         np.minimum.at(label, a, label[b])
         np.minimum.at(label, b, label[a])
         label = label[label]
         if (label == before).all():
             break
-    some = np.zeros(len(rows), bool)
+    some = np.zeros(len(ids), bool)
     some[a] = some[b] = True
-    return pd.DataFrame({"id": ids[some], "root": ids[label[some]], "links": links[some]})
+    return ids[some], ids[label[some]], links[some]
 
 
 def _links(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
@@ -134,8 +136,11 @@ def _links(batches: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.Dat
     def done(rows: pd.DataFrame) -> pd.DataFrame:
         starts = np.flatnonzero((rows[_KEY] != rows[_KEY].shift()).any(axis=1).to_numpy())
         ends = np.r_[starts[1:], len(rows)]
-        found = [_compare(rows.iloc[s:e], threshold) for s, e in zip(starts, ends) if e - s > 1]
-        return pd.concat(found) if found else pd.DataFrame({"id": [], "root": [], "links": []}, dtype="int64")
+        columns = {name: rows[name].to_numpy() for name in rows}
+        found = (_compare({name: column[s:e] for name, column in columns.items()}, threshold)
+                 for s, e in zip(starts, ends) if e - s > 1)
+        parts = [part for part in found if part] or [(np.zeros(0, np.int64),) * 3]
+        return pd.DataFrame(dict(zip(("id", "root", "links"), map(np.concatenate, zip(*parts)))))
 
     for batch in batches:
         if batch.empty:
