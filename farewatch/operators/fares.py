@@ -30,6 +30,47 @@ def current_fares(offers: DataFrame) -> DataFrame:
                         (F.col("last.price") == lowest).alias("cheapest"))
 
 
+def fare_points(offers: DataFrame) -> DataFrame:
+    """The offer that counts at each event time of a route key and airline: the last to arrive."""
+    return (offers.where("price IS NOT NULL")
+            .groupBy(route_key().alias("route_key"), "airline", "ts")
+            .agg(F.max(F.struct("arrival_ts", "offer_id", "price")).alias("offer")))
+
+
+def fare_periods(points: DataFrame) -> DataFrame:
+    """Periods of equal price from :func:`fare_points`; the last one of each airline is open."""
+    in_time = Window.partitionBy("route_key", "airline").orderBy("ts")
+    changes = (points.select("route_key", "airline", "ts", F.col("offer.price").alias("price"))
+               .withColumn("before", F.lag("price").over(in_time))
+               .where("before IS NULL OR before != price"))
+    return changes.select("route_key", "airline", F.col("ts").alias("valid_from"),
+                          F.lead("ts").over(in_time).alias("valid_to"), "price")
+
+
+def subscription_welcome(offers: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each subscriber's first message: the fares on their route when they first subscribed.
+
+    ``fares`` has the current price of each airline, from offers that arrived
+    before.  It is worked out once for all who subscribed to a route at one
+    moment.  Who finds no fare yet gets no row.
+    """
+    pairs = sub_ops.subscriber_pairs(subscriptions)
+    priced = (offers.where("price IS NOT NULL").groupBy(route_key().alias("route_key"), "airline", "arrival_ts")
+              .agg(F.max(F.struct("ts", "arrival_ts", "offer_id", "price")).alias("offer")))
+    asked = (pairs.select("route_key", F.col("first_arrival").alias("arrival_ts")).distinct()
+             .join(priced.select("route_key", "airline").distinct(), "route_key"))
+    # A question comes before the offers that arrive at its own moment.
+    so_far = (Window.partitionBy("route_key", "airline").orderBy("arrival_ts", "is_offer")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    fares = (priced.withColumn("is_offer", F.lit(True))
+             .unionByName(asked.withColumn("is_offer", F.lit(False)), allowMissingColumns=True)
+             .withColumn("last", F.max("offer").over(so_far)).where("NOT is_offer AND last IS NOT NULL")
+             .groupBy("route_key", F.col("arrival_ts").alias("first_arrival"))
+             .agg(F.sort_array(F.collect_list(F.struct("airline", "last.price"))).alias("fares")))
+    return pairs.join(fares, ["route_key", "first_arrival"]).select(
+        "route_key", "user", F.col("first_arrival").alias("subscribed_at"), "fares")
+
+
 def fare_drop_alerts(offers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Offers below every earlier price of their route key, with the users subscribed before.
 

@@ -159,6 +159,11 @@ def current_fares(spark: SparkSession, folder: str) -> DataFrame:
     return fares.current_fares(_offers(spark, folder))
 
 
+def subscription_welcome(spark: SparkSession, folder: str) -> DataFrame:
+    """The fares then current on their route, for each new subscriber."""
+    return fares.subscription_welcome(_offers(spark, folder), _subs(spark, folder))
+
+
 def fare_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Offers that undercut every earlier price of their route, with its subscribers."""
     return fares.fare_drop_alerts(_offers(spark, folder), _subs(spark, folder))

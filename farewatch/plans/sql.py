@@ -576,6 +576,29 @@ SELECT route_key, airline, o.p AS price, o.t AS offer_ts, lowest_price,
        o.p = min(o.p) OVER (PARTITION BY route_key) AS cheapest FROM c
 """
 
+# Periods of equal price per route key and airline; the last is open.
+FARE_HISTORY = f"""
+WITH p AS (SELECT {_RK} AS route_key, airline, ts,
+                  max({{'a': arrival_ts, 'i': offer_id, 'p': price}}).p AS price
+           FROM offers WHERE price IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, lag(price) OVER (PARTITION BY route_key, airline ORDER BY ts) AS before FROM p)
+SELECT route_key, airline, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY route_key, airline ORDER BY ts) AS valid_to, price
+FROM c WHERE before IS DISTINCT FROM price
+"""
+
+# Price of each airline on a subscriber's route when they first subscribed.
+SUBSCRIPTION_WELCOME = f"""
+WITH {_PAIRS}, c AS (
+  SELECT s.route_key, s.u, s.first_arrival, o.airline,
+         max({{'t': o.ts, 'a': o.arrival_ts, 'i': o.offer_id, 'p': o.price}}).p AS price
+  FROM s JOIN (SELECT *, {_RK} AS route_key FROM offers WHERE price IS NOT NULL) o
+    ON o.route_key = s.route_key AND o.arrival_ts < s.first_arrival GROUP BY ALL)
+SELECT route_key, u AS user, first_arrival AS subscribed_at,
+       list({{'airline': airline, 'price': price}} ORDER BY airline NULLS FIRST) AS fares
+FROM c GROUP BY ALL
+"""
+
 # Offers below all earlier prices of their route key, with earlier subscribers.
 FARE_DROP_ALERTS = f"""
 WITH {_PAIRS}, d AS (SELECT DISTINCT offer_id, {_RK} AS route_key, airline, price, arrival_ts
