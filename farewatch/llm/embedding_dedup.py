@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from farewatch.llm.tables import components, saved
 
 #: Fewest hash tables, and buckets of each that hold a vector.  Of pairs with a
-#: cosine of 0.93 in 64 dimensions fewer than one in ten thousand are missed up to
-#: a million vectors, and fewer than one in a thousand up to 80 million.
+#: cosine of 0.93 in 64 dimensions about one in a hundred thousand is missed among
+#: 5,000 vectors, one in ten thousand among a million, one in a thousand among 80 million.
 TABLES, PROBES = 6, 4
 #: Buckets of a table for each vector.
 SPREAD = 3.2768
