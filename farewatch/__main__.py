@@ -18,7 +18,7 @@ import sys
 
 from farewatch.plans import jobs as batch_jobs
 from farewatch.streaming import jobs as stream_jobs
-from farewatch.streaming import outbox, replay, run
+from farewatch.streaming import history, outbox, replay, run
 
 # Batch and streaming jobs that take (spark, folder) and return a DataFrame.
 _STREAM_JOBS = ["subscribers_live", "subscribers_merge", "flights_ingest_stream",
@@ -34,7 +34,7 @@ def available_jobs() -> dict:
     for name in _STREAM_JOBS:
         found[name] = getattr(stream_jobs, name)
     for fn in (run.price_alerts_stream, run.alerts_from_first_start, replay.quarantine_replay,
-               outbox.alerts_outbox):
+               outbox.alerts_outbox, history.fare_history):
         found[fn.__name__] = fn
     return found
 
