@@ -15,7 +15,7 @@ from farewatch.functions.keys import route_key
 from farewatch.operators import alerts as alert_ops
 from farewatch.operators import audiences, fares, lateness
 from farewatch.operators import offers as offer_ops
-from farewatch.operators import recipients, reports
+from farewatch.operators import recipients, reports, suggestions
 from farewatch.operators import subscribers as sub_ops
 from farewatch.operators import validation
 from farewatch.sources import messages as msg
@@ -164,6 +164,11 @@ def subscription_welcome(spark: SparkSession, folder: str) -> DataFrame:
     return fares.subscription_welcome(_offers(spark, folder), _subs(spark, folder))
 
 
+def route_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Five further routes for each subscriber, most watched by those who share a route with them."""
+    return suggestions.route_suggestions(_subs(spark, folder))
+
+
 def fare_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Offers that undercut every earlier price of their route, with its subscribers."""
     return fares.fare_drop_alerts(_offers(spark, folder), _subs(spark, folder))

@@ -576,6 +576,17 @@ SELECT route_key, airline, o.p AS price, o.t AS offer_ts, lowest_price,
        o.p = min(o.p) OVER (PARTITION BY route_key) AS cheapest FROM c
 """
 
+# Up to five unwatched routes per user, by pairs of a watched route and another user who watches both.
+ROUTE_SUGGESTIONS = """
+WITH w AS (SELECT DISTINCT user AS u, src, dest FROM subscriptions WHERE user IS NOT NULL),
+c AS (SELECT a.u, o.src, o.dest, count(*) AS score
+      FROM w a JOIN w b ON b.src = a.src AND b.dest = a.dest AND b.u != a.u JOIN w o ON o.u = b.u
+      WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.u = a.u AND w.src = o.src AND w.dest = o.dest)
+      GROUP BY ALL)
+SELECT u AS user, row_number() OVER (PARTITION BY u ORDER BY score DESC, src, dest) AS rank, src, dest, score
+FROM c QUALIFY rank <= 5
+"""
+
 # Periods of equal price per route key and airline; the last is open.
 FARE_HISTORY = f"""
 WITH p AS (SELECT {_RK} AS route_key, airline, ts,
