@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from farewatch.operators import alerts as alert_ops
 from farewatch.operators import offers as offer_ops
 from farewatch.operators import subscribers as sub_ops
-from farewatch.operators.skew import hot_keys, lookup_join, row_counts
+from farewatch.operators.skew import MOST_SPLITS, hot_keys, lookup_join, row_counts
 from farewatch.sources.tables import read_table
 from tests.helpers import norm
 
@@ -27,6 +27,21 @@ def test_lookup_join_equals_plain_join(spark):
         assert salted == plain
 
 
+def test_copies_of_a_catalog_row_are_bounded(spark):
+    counts = spark.createDataFrame([(0, 10_000_000)], "k INT, _rows BIGINT")
+    catalog = spark.createDataFrame([(0, 1_000_000)], "k INT, width INT")
+    assert hot_keys(counts, catalog, ["k"], F.col("width"), 1000).first()._splits == MOST_SPLITS
+
+
+def test_lookup_reads_rows_beside_their_catalog_entry(spark):
+    rows = spark.createDataFrame([(0, 1), (0, 2)], "k INT, v INT")
+    catalog = spark.createDataFrame([(0, "zero")], "k INT, name STRING")
+    joined = lookup_join(rows, catalog, ["k"], ["v"], F.length("name"))
+    # The outermost join is the lookup itself; small tables would otherwise be hashed.
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    assert next(line for line in plan.splitlines() if "Join" in line).lstrip(" +-:").startswith("SortMergeJoin")
+
+
 def test_alerts_with_small_splits_equal_default(spark, root):
     folder = f"{root}/sf0.001"
     offers, subs = read_table(spark, folder, "offers"), read_table(spark, folder, "subscriptions")
