@@ -35,6 +35,13 @@ def test_flagship_reads_only_needed_columns(spark, root):
     assert "subscription_id" not in plan
 
 
+@pytest.mark.parametrize("job", [jobs.price_alerts], ids=lambda job: job.__name__)
+def test_windows_become_updates_after_the_last_shuffle(spark, root, job):
+    plan = job(spark, f"{root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # Nodes are listed from the result down.
+    assert plan.index("explode(ticks") < plan.index("Join ")
+
+
 def test_time_filters_reach_the_scan(spark, root):
     plan = _plan(jobs.subscribers_as_of(spark, f"{root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(arrival_ts), LessThan(arrival_ts" in plan
