@@ -35,7 +35,7 @@ def test_flagship_reads_only_needed_columns(spark, root):
     assert "subscription_id" not in plan
 
 
-@pytest.mark.parametrize("job", [jobs.price_alerts], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.price_alerts, jobs.price_alerts_retained], ids=lambda job: job.__name__)
 def test_windows_become_updates_after_the_last_shuffle(spark, root, job):
     plan = job(spark, f"{root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     # Nodes are listed from the result down.
