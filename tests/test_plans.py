@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, no pairing joins, pruned scans."""
 
+import re
+
 import pytest
 
 from farewatch.plans import jobs
@@ -53,3 +55,8 @@ def test_time_filters_reach_the_scan(spark, root):
     assert "ReadSchema: struct<topic_partition:int,msg_offset:bigint,received_ts:timestamp>" in plan
     # Only the columns the start offsets need are read.
     assert "ReadSchema: struct<topic_partition:int,msg_offset:bigint,received_ts:timestamp>" in plan
+
+
+def test_scores_of_suggested_routes_are_not_shuffled(spark, root):
+    plan = _plan(jobs.route_suggestions(spark, f"{root}/sf0.001"))
+    assert not re.search(r"hashpartitioning\(user#\w+, (other|route)#", plan)
