@@ -60,3 +60,8 @@ def test_time_filters_reach_the_scan(spark, root):
 def test_scores_of_suggested_routes_are_not_shuffled(spark, root):
     plan = _plan(jobs.route_suggestions(spark, f"{root}/sf0.001"))
     assert not re.search(r"hashpartitioning\(user#\w+, (other|route)#", plan)
+
+
+def test_windows_become_single_offers_after_the_last_shuffle(spark, root):
+    plan = jobs.flights_join_subscribers(spark, f"{root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(offers") < plan.index("Join ")
