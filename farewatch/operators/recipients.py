@@ -47,24 +47,23 @@ def user_digest(offers: DataFrame, subscriptions: DataFrame, window_seconds: int
                 tick_seconds: int = TICK_SECONDS, digest_seconds: int = 3600) -> DataFrame:
     """Per user and hour, the flights that they are first told of in it, over all their routes.
 
-    For each flight the moments are listed at which some alert names it; who
-    subscribed in a given tick is told at the next of them.
+    Of the alerts that name a flight in an hour, only the last matters: who
+    subscribed up to then, but after the last one of earlier hours, is first told
+    of the flight in this hour.
     """
     keyed = offer_ops.key_offers(offers, window_seconds, tick_seconds)
     firsts = keyed.groupBy(*offer_ops.GROUP, "flight").agg(F.min("emit_ts").alias("first"))
-    updates = keyed.select(*offer_ops.GROUP, "emit_ts").distinct()
-    named = (updates.join(firsts, offer_ops.GROUP).where("emit_ts >= first")
-             .select("route_key", "flight", "emit_ts").distinct())
-    pairs = _joined_ticks(subscriptions, tick_seconds)
-    asking = (pairs.select("route_key", "emit_ts").distinct()
-              .join(named.select("route_key", "flight").distinct(), "route_key"))
+    hour = floor_time("emit_ts", digest_seconds).alias("hour_start")
+    lasts = keyed.groupBy(*offer_ops.GROUP, hour).agg(F.max("emit_ts").alias("until"))
+    named = (lasts.join(firsts, offer_ops.GROUP).where("until >= first")
+             .groupBy("route_key", "flight", "hour_start").agg(F.max("until").alias("until")))
+    earlier = F.lag("until").over(Window.partitionBy("route_key", "flight").orderBy("hour_start"))
+    news = (named.withColumn("after", earlier).groupBy("route_key", "hour_start")
+            .agg(F.collect_list(F.struct("flight", "after", "until")).alias("news")))
 
-    onward = Window.partitionBy("route_key", "flight").orderBy(F.desc("emit_ts")).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    told = (named.withColumn("alert", F.col("emit_ts")).withColumn("asks", F.lit(False))
-            .unionByName(asking.withColumn("alert", F.lit(None).cast("timestamp")).withColumn("asks", F.lit(True)))
-            .withColumn("told", F.min("alert").over(onward)).where("asks and told is not null"))
-    news = (told.groupBy("route_key", "emit_ts", floor_time("told", digest_seconds).alias("hour_start"))
-            .agg(F.collect_list("flight").alias("flights")))
-    return (pairs.join(news, ["route_key", "emit_ts"]).groupBy("user", "hour_start")
+    joined = F.col("emit_ts")
+    told = F.filter("news", lambda n: (joined <= n["until"]) & (n["after"].isNull() | (joined > n["after"])))
+    return (_joined_ticks(subscriptions, tick_seconds).join(news, "route_key")
+            .select("user", "hour_start", F.transform(told, lambda n: n["flight"]).alias("flights"))
+            .where(F.size("flights") > 0).groupBy("user", "hour_start")
             .agg(F.sort_array(F.flatten(F.collect_list("flights"))).alias("flights")))

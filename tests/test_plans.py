@@ -65,3 +65,8 @@ def test_scores_of_suggested_routes_are_not_shuffled(spark, root):
 def test_windows_become_single_offers_after_the_last_shuffle(spark, root):
     plan = jobs.flights_join_subscribers(spark, f"{root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("explode(offers") < plan.index("Join ")
+
+
+def test_digest_keeps_one_moment_an_hour_for_each_flight(spark, root):
+    plan = _plan(jobs.user_digest(spark, f"{root}/sf0.001"))
+    assert not re.search(r"hashpartitioning\(route_key#\w+, flight#\w+, emit_ts#", plan)
