@@ -70,3 +70,14 @@ def test_windows_become_single_offers_after_the_last_shuffle(spark, root):
 def test_digest_keeps_one_moment_an_hour_for_each_flight(spark, root):
     plan = _plan(jobs.user_digest(spark, f"{root}/sf0.001"))
     assert not re.search(r"hashpartitioning\(route_key#\w+, flight#\w+, emit_ts#", plan)
+
+
+@pytest.mark.parametrize("job", [jobs.price_alerts_retained, jobs.late_flights], ids=lambda job: job.__name__)
+def test_offers_are_not_shuffled_to_meet_the_clock(spark, root, job):
+    # Small tables would be broadcast anyway.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "hashpartitioning(tick#" not in _plan(job(spark, f"{root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
