@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from farewatch.operators.audiences import alerts_in_parts
 from farewatch.plans import jobs
+from farewatch.sources.tables import read_table
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "PythonUDF"]
@@ -44,11 +46,21 @@ def test_windows_become_updates_after_the_last_shuffle(spark, root, job):
     assert plan.index("explode(ticks") < plan.index("Join ")
 
 
+def test_offers_become_windows_in_one_shuffle(spark, root):
+    assert _plan(jobs.flight_updates_coalesced(spark, f"{root}/sf0.001")).count("Exchange hashpartitioning") == 1
+
+
+def test_audiences_are_cut_into_runs_after_the_last_shuffle(spark, root):
+    offers, subs = (read_table(spark, f"{root}/sf0.001", name) for name in ("offers", "subscriptions"))
+    plan = alerts_in_parts(offers, subs, 100)._jdf.queryExecution().optimizedPlan().toString()
+    # Nodes are listed from the result down; runs within a block come first.
+    assert plan.index("explode(flatten(transform(array(") < plan.index("Join ")
+
+
 def test_time_filters_reach_the_scan(spark, root):
     plan = _plan(jobs.subscribers_as_of(spark, f"{root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(arrival_ts), LessThan(arrival_ts" in plan
     from farewatch.sources import messages
-    from farewatch.sources.tables import read_table
     dump = read_table(spark, f"{root}/sf0.001", "offer_messages")
     plan = _plan(messages.resolve_start_offsets(dump, jobs.DEFAULT_FIRST_START))
     # Idle partitions count too, so no time filter may hide them; only narrow columns are read.
