@@ -1,10 +1,13 @@
 """Reports checked against plain-Python recomputation on a small folder."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from farewatch.operators import alerts as alert_ops
+from farewatch.operators import reports
 from farewatch.plans import jobs
 from farewatch.sources.tables import read_table
 from tests.helpers import norm
@@ -45,6 +48,36 @@ def test_user_notifications_fan_out(spark, folder):
     assert got == want and max(got.values()) == 1
 
 
+def test_alerts_in_blocks_reach_the_same_users(spark):
+    day, noon = date(2025, 6, 10), datetime(2025, 6, 1, 12)
+    offers = spark.createDataFrame(
+        [(n, "KL", "AMS", "BER", day, 100.0 + n, noon + timedelta(seconds=late), noon + timedelta(seconds=late))
+         for n, late in enumerate([0, 15, 40, 70])],
+        "offer_id BIGINT, airline STRING, src STRING, dest STRING, date DATE, price DOUBLE, "
+        "ts TIMESTAMP, arrival_ts TIMESTAMP")
+    # Made-up users: some arrive together, one between two alerts, one has no name and one no arrival time.
+    arrivals = [("a", -9), ("b", -9), ("c", -9), (None, -5), ("d", 12), ("e", 30), ("e", 60), ("f", 75), ("g", 500),
+                ("h", None)]
+    subs = spark.createDataFrame(
+        [(n, user, "AMS", "BER", day, noon, None if late is None else noon + timedelta(seconds=late))
+         for n, (user, late) in enumerate(arrivals)],
+        "subscription_id BIGINT, user STRING, src STRING, dest STRING, date DATE, ts TIMESTAMP, arrival_ts TIMESTAMP")
+    blocks = alert_ops.price_alerts(offers, subs, block_users=2)
+    assert blocks.agg(F.max(F.size("users"))).first()[0] == 2
+    whole = Counter(map(tuple, reports.user_notifications(alert_ops.price_alerts(offers, subs)).collect()))
+    assert len(whole) > 15
+    assert Counter(map(tuple, reports.user_notifications(blocks).collect())) == whole
+
+
+def test_user_notifications_never_build_a_whole_audience(spark, folder, monkeypatch):
+    passed = []
+    fan_out = reports.user_notifications
+    monkeypatch.setattr(jobs, "DELIVERY_BLOCK", 3)
+    monkeypatch.setattr(reports, "user_notifications", lambda rows: passed.append(rows) or fan_out(rows))
+    jobs.user_notifications(spark, folder)
+    assert passed[0].agg(F.max(F.size("users"))).first()[0] == 3
+
+
 def test_quarantine_summary_sums_to_validate(spark, folder):
     bad = jobs.records_validate(spark, folder)
     per = Counter((r.topic, r.reason) for r in bad.collect())
